@@ -7,15 +7,7 @@ from pyspark.sql import functions as F
 
 from tickstream.operators import decode as D
 from tickstream.schemas import MESSAGE_ID
-from tickstream.sources.topics import read_topic
-
-
-def topic_path(folder: str) -> str:
-    return f"{folder.rstrip('/')}/quote_messages.parquet"
-
-
-def messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_topic(spark, topic_path(folder))
+from tickstream.plans.tables import messages
 
 
 def quote_topic_decode(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,13 +83,15 @@ def write_topic(
     partition_by: Iterable[str] = (),
     order_by: Iterable[str] = (),
     bootstrap_servers: str | None = None,
+    key_partitioning: bool = True,
 ) -> None:
     """Append messages (columns ``key``, ``value``) to a topic.
 
     Kafka assigns partitions and offsets itself.  A folder topic does it here:
     a keyed message goes to the partition of its key's hash, a keyless one to
     the partition of ``partition_by`` (or partition 0), so messages that must
-    stay in order share a partition.  Offsets continue each partition's log in
+    stay in order share a partition.  With ``key_partitioning`` off, every
+    message goes by ``partition_by``.  Offsets continue each partition's log in
     ``order_by`` order.  ``timestamp`` is taken from the frame when it has one,
     else the write time.
     """
@@ -112,7 +114,10 @@ def write_topic(
         fallback = F.pmod(F.xxhash64(*part_cols), F.lit(num_partitions))
     else:
         fallback = F.lit(0).cast("long")
-    partition = F.when(key.isNotNull(), F.pmod(F.xxhash64(key), F.lit(num_partitions))).otherwise(fallback)
+    if key_partitioning:
+        partition = F.when(key.isNotNull(), F.pmod(F.xxhash64(key), F.lit(num_partitions))).otherwise(fallback)
+    else:
+        partition = fallback
     ts = F.col("timestamp").cast("timestamp") if "timestamp" in df.columns else F.current_timestamp()
     staged = df.select(
         key.alias("key"),
