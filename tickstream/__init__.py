@@ -15,6 +15,14 @@ Sub-packages:
 * ``plans``     - ready-made jobs over a folder of landed tables
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in Python workers (the JSON profiling UDF, the stateful
+# streaming scan) are shipped by value, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 from tickstream.schemas import ENVELOPE_SCHEMA, QUOTE_FIELDS, QUOTE_SCHEMA
 
 __all__ = ["ENVELOPE_SCHEMA", "QUOTE_FIELDS", "QUOTE_SCHEMA"]

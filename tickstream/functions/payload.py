@@ -12,18 +12,12 @@ check runs as an Arrow-batched pandas UDF over whole batches of payloads.
 from __future__ import annotations
 
 import json
-import sys
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Ship this module's helpers to Python workers by value, so executors need
-# no installed copy of the package to run the profiling UDF.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 PROFILE_TYPE = T.StructType(
     [
         T.StructField("valid", T.BooleanType(), True),

@@ -54,6 +54,9 @@ def read_topic(
     if path is None:
         raise ValueError("give a topic folder path or Kafka bootstrap_servers and topic")
     if streaming:
+        # The file stream source lists a directory or a glob; a glob of the
+        # path itself also accepts a single landed file.
+        path = _as_glob(path)
         reader = spark.readStream.schema(ENVELOPE_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -61,6 +64,13 @@ def read_topic(
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path).select(*ENVELOPE_COLUMNS)
 
 
+def _as_glob(path: str) -> str:
+    trimmed = path.rstrip("/")
+    if any(ch in trimmed for ch in "*?[{"):
+        return path
+    return f"{trimmed[:-1]}[{trimmed[-1]}]"
+
+
 def _next_offsets(spark: SparkSession, path: str, topic: str) -> DataFrame | None:
     """Next free offset per partition of a folder topic, None if the folder is new."""
     try:
