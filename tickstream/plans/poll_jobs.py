@@ -57,3 +57,19 @@ def poll_failure_model_eval(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out mean log loss of the failure model next to the constant-rate baseline."""
     _, report = P.poll_failure_model(poll_responses(spark, folder), endpoints(spark, folder))
     return report
+
+
+def snapshot_table_infer(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """Infers one table from all successful snapshot bodies, writes it, and returns its schema."""
+    from tickstream.operators import infer as I
+    from tickstream.session import allow_duplicate_json_keys
+
+    allow_duplicate_json_keys(spark)
+    bodies = P.distinct_responses(poll_responses(spark, folder)).where(F.col("status") == 200)
+    objects = I.snapshot_objects(bodies)
+    report = I.infer_fields(objects).persist()
+    # The report has one row per distinct key name, so the schema is small.
+    fields = sorted((r["field"], r["type"]) for r in report.select("field", "type").collect())
+    path = table_path or run_folder(spark, "snapshot_table")
+    I.inferred_table(objects, fields).write.mode("overwrite").parquet(path)
+    return report
