@@ -98,3 +98,36 @@ def resume_decode(commits: DataFrame, messages: DataFrame, query_name: str) -> D
     todo = read_from_positions(messages.select("value", *MESSAGE_ID, "timestamp"), resume_positions(commits, query_name))
     rows = decode_messages(todo, keep=[*MESSAGE_ID, "timestamp"], with_pos=True)
     return rows.withColumn("pos", F.col("pos").cast("int"))
+
+
+# Reference SQL (DuckDB) stating what the consumer-progress operators return.
+
+COMMITTED_OFFSET_REWINDS_SQL = """
+WITH c AS (SELECT DISTINCT query_name, batch_id, topic, "partition", committed_offset FROM committed_offsets),
+l AS (
+  SELECT *, lag(batch_id) OVER w AS prev_batch_id, lag(committed_offset) OVER w AS prev_offset
+  FROM c WINDOW w AS (PARTITION BY query_name, topic, "partition" ORDER BY batch_id)
+)
+SELECT query_name, topic, "partition", batch_id, committed_offset, prev_batch_id, prev_offset
+FROM l WHERE committed_offset < prev_offset
+"""
+
+CONSUMER_LAG_BY_PARTITION_SQL = """
+WITH c AS (SELECT DISTINCT query_name, batch_id, topic, "partition", committed_offset FROM committed_offsets),
+lb AS (SELECT query_name, max(batch_id) AS batch_id FROM c GROUP BY query_name),
+lastc AS (SELECT c.* FROM c JOIN lb USING (query_name, batch_id)),
+m AS (SELECT DISTINCT topic, "partition", "offset" FROM quote_messages),
+tp AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM m GROUP BY topic, "partition"),
+r AS (
+  SELECT query_name, batch_id, topic, "partition", committed_offset FROM lastc
+  UNION ALL
+  SELECT lb.query_name, lb.batch_id, tp.topic, tp."partition", NULL
+  FROM lb CROSS JOIN tp
+  WHERE NOT EXISTS (SELECT 1 FROM lastc x WHERE x.query_name = lb.query_name
+                    AND x.topic = tp.topic AND x."partition" = tp."partition")
+)
+SELECT r.query_name, r.topic, r."partition", r.batch_id, r.committed_offset, tp.end_offset,
+       (SELECT count(*) FROM m WHERE m.topic = r.topic AND m."partition" = r."partition"
+          AND (r.committed_offset IS NULL OR m."offset" >= r.committed_offset)) AS lag_messages
+FROM r LEFT JOIN tp ON tp.topic = r.topic AND tp."partition" = r."partition"
+"""

@@ -119,6 +119,12 @@ def ordered_scan(
             F.when(inside.isNull(), carried).when(carried.isNull(), inside).otherwise(F.greatest(inside, carried)),
         )
     for c in running_sum:
-        out = out.withColumn(f"run_{c}", F.col(f"_in_sum_{c}") + F.coalesce(F.col(f"_carry_sum_{c}"), F.lit(0)))
+        inside, carried = F.col(f"_in_sum_{c}"), F.col(f"_carry_sum_{c}")
+        out = out.withColumn(
+            f"run_{c}",
+            F.when(inside.isNull() & carried.isNull(), F.lit(None)).otherwise(
+                F.coalesce(inside, F.lit(0)) + F.coalesce(carried, F.lit(0))
+            ),
+        )
     helpers = [c for c in out.columns if c.startswith(("_in_", "_carry_"))] + ["_b", "_rn"]
     return out.drop(*helpers)
