@@ -88,3 +88,9 @@ def symbol_heavy_hitters_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def change_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return S.change_quantiles_approx(quotes(spark, folder))
+
+
+def symbol_comovement_components(spark: SparkSession, folder: str) -> DataFrame:
+    from tickstream.operators.comovement import symbol_comovement_components as components
+
+    return components(quotes(spark, folder))
