@@ -94,3 +94,21 @@ def symbol_comovement_components(spark: SparkSession, folder: str) -> DataFrame:
     from tickstream.operators.comovement import symbol_comovement_components as components
 
     return components(quotes(spark, folder))
+
+
+def price_direction_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out next-hour direction predictions per symbol and hour."""
+    from tickstream.operators.comovement import hourly_returns
+    from tickstream.operators.direction import price_direction_model as fit
+
+    predictions, _ = fit(hourly_returns(quotes(spark, folder)))
+    return predictions
+
+
+def price_direction_model_eval(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of the direction model next to always predicting the majority side."""
+    from tickstream.operators.comovement import hourly_returns
+    from tickstream.operators.direction import price_direction_model as fit
+
+    _, evaluation = fit(hourly_returns(quotes(spark, folder)))
+    return evaluation
