@@ -40,8 +40,9 @@ def typed_session_summary(lines: DataFrame) -> DataFrame:
         yields.alias("_quotes"),
         (F.length(F.regexp_replace("line", _WHITE, "")) == 0).alias("_blank"),
     )
-    scanned = ordered_scan(t, ["session_id"], ["line_no", "line_id"], previous=["line", "line_no"])
-    repeat = (F.col("prev_line_no") == F.col("line_no") - 1) & (F.col("line") == F.col("prev_line"))
+    # A repeat equals the line just before it in line_no order within the session.
+    scanned = ordered_scan(t, ["session_id"], ["line_no", "line_id"], previous=["line"])
+    repeat = F.col("prev_line").isNotNull() & (F.col("line") == F.col("prev_line"))
     return scanned.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(F.col("_quotes"), True)).alias("n_quote_lines"),
