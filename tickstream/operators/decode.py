@@ -60,9 +60,11 @@ def explode_records(df: DataFrame, keep: Sequence[str] = (), with_pos: bool = Fa
 
     With ``with_pos`` the 0-based array position is kept as ``pos``.
     """
-    if with_pos:
-        return df.select(*keep, F.posexplode(RECORDS).alias("pos", RECORD))
-    return df.select(*keep, F.explode(RECORDS).alias(RECORD))
+    # The outer generator plus a position test gives exactly explode's rows (a
+    # null element still has a position) without the size(...) > 0 filter
+    # Spark infers for explode, which would parse every payload a second time.
+    rows = df.select(*keep, F.posexplode_outer(RECORDS).alias("pos", RECORD)).where(F.col("pos").isNotNull())
+    return rows if with_pos else rows.drop("pos")
 
 
 def flatten_record(df: DataFrame, keep: Sequence[str] = (), fields: Iterable[str] = QUOTE_FIELDS) -> DataFrame:
