@@ -52,8 +52,12 @@ def price_direction_model(
     # Fitting iterates over the training set, so it is cached once rather than re-decoded per pass.
     train = assembler.transform(data.where(F.col("hour") < cut)).persist()
     test = assembler.transform(data.where(F.col("hour") >= cut))
-    model = LogisticRegression(regParam=reg, maxIter=50).fit(train)
-    scored = model.transform(test).withColumn("p_up", vector_to_array("probability")[1])
+    if train.isEmpty():
+        # Too little history for any training example: predict even odds.
+        scored = test.withColumn("p_up", F.lit(0.5))
+    else:
+        model = LogisticRegression(regParam=reg, maxIter=50).fit(train)
+        scored = model.transform(test).withColumn("p_up", vector_to_array("probability")[1])
     predictions = scored.select(
         "symbol", "hour", "p_up",
         (F.col("p_up") >= 0.5).alias("predicted_up"), (F.col("label") == 1).alias("actual_up"),
