@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -24,8 +23,4 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="tickstream-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root)
     yield session

@@ -4,7 +4,7 @@ import itertools
 
 import numpy as np
 
-from tickstream.operators.comovement import connected_components, correlation_links, hourly_returns
+from tickstream.operators.comovement import correlation_links, hourly_returns
 from tickstream.operators.decode import decoded_quotes
 from tickstream.sources.topics import read_topic
 
@@ -26,9 +26,3 @@ def test_links_match_pairwise(spark, data_dir):
             expected.add((a, b))
     assert got - borderline == expected - borderline
     assert expected
-
-
-def test_components_smallest_member(spark):
-    edges = spark.createDataFrame([("b", "c"), ("c", "d"), ("x", "y"), ("a", "d")], "a string, b string")
-    comps = {r["symbol"]: r["component"] for r in connected_components(edges).collect()}
-    assert comps == {"a": "a", "b": "a", "c": "a", "d": "a", "x": "x", "y": "x"}

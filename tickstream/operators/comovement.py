@@ -6,8 +6,7 @@ products of dense blocks instead of a self-join per hour: symbols are hashed
 into blocks, each block's returns are replicated to the partner blocks it
 pairs with, and every (block, block) group computes all its pairs' sums with
 six matrix products in numpy.  Only pairs that pass the link test leave the
-task.  Components then come from min-label propagation over the links, one
-join per round, with lineage cut by checkpoints.
+task.
 """
 
 from __future__ import annotations
@@ -21,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.functions.timecols import utc_hour
+from tickstream.operators.components import connected_components
 from tickstream.operators.market import quote_order, usable_price
 from tickstream.operators.ordered import ordered_scan
-from tickstream.session import checkpoint_root
 
 _HOUR_US = 3_600_000_000
 EDGE_SCHEMA = "a string, b string, n long, r double"
@@ -91,27 +90,9 @@ def correlation_links(returns: DataFrame, min_hours: int = 48, min_corr: float =
     return replicated.groupBy("lo", "hi").applyInPandas(_block_pairs(min_hours, min_corr), EDGE_SCHEMA)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(vertex, component): each vertex labelled with the smallest vertex of its component."""
-    checkpoint_root(edges.sparkSession)
-    und = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    und = und.checkpoint()
-    labels = und.select(F.col("a").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
-    for _ in range(max_rounds):
-        proposals = und.join(labels, und["b"] == labels["v"]).select(F.col("a").alias("v"), F.col("label").alias("p"))
-        merged = labels.join(proposals.groupBy("v").agg(F.min("p").alias("p")), "v", "left")
-        new = merged.select("v", F.least("label", F.coalesce("p", "label")).alias("label"), (F.col("p") < F.col("label")).alias("changed"))
-        new = new.checkpoint()
-        changed = new.where("changed").limit(1).count()
-        labels = new.select("v", "label")
-        if changed == 0:
-            break
-    return labels.select(F.col("v").alias("symbol"), F.col("label").alias("component"))
-
-
 def symbol_comovement_components(quotes: DataFrame, min_hours: int = 48, min_corr: float = 0.5) -> DataFrame:
     """Components of the strong-correlation graph: symbol, smallest symbol of its component, size."""
     links = correlation_links(hourly_returns(quotes), min_hours, min_corr)
-    comps = connected_components(links)
+    comps = connected_components(links).withColumnRenamed("vertex", "symbol")
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comps.join(sizes, "component").select("symbol", "component", "component_size")

@@ -18,16 +18,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster the setting is required, because a machine-local folder would not
     survive the loss of an executor.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or context.getConf().get(CHECKPOINT_KEY, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
+    master = context.master or ""
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder before running streaming jobs")
-    root = tempfile.mkdtemp(prefix="tickstream-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_KEY, root)
-    return root
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickstream-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
