@@ -146,7 +146,7 @@ def _tokenized(tokenizer: str, end_id: int):
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, dtype=np.int64)
-    for batch in batches:
+    for batch in in_chunks(batches, "ids"):
         found = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), dtype="<u4"))
         if len(found) > len(total):
             found, total = total, found
@@ -158,7 +158,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _coded(ids: np.ndarray, lengths: np.ndarray):
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         book = codebook(ids, lengths)
-        for batch in batches:
+        for batch in in_chunks(batches, "ids"):
             rows = batch.column("ids").to_pylist()
             counts = np.array([len(x) // 4 for x in rows], dtype=np.int64)
             payload, ends, at = pack(book, np.frombuffer(b"".join(rows), dtype="<u4"), counts)

@@ -42,10 +42,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of all texts end to end, and where each text ends; a null is empty."""
-    texts = texts.cast(pa.large_string())
+    """The bytes of all texts (UTF-8), or binary values, end to end, and where each ends; a null is empty."""
+    texts = texts.cast(pa.large_binary())
     if texts.null_count:
-        texts = texts.fill_null("")
+        texts = texts.fill_null(b"")
     _, offsets, data = texts.buffers()
     ends = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if not len(texts) or ends[-1] == ends[0]:
