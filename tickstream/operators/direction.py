@@ -50,13 +50,15 @@ def price_direction_model(
     cut = F.to_timestamp(F.lit(split_at))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     # Fitting iterates over the training set, so it is cached once rather than re-decoded per pass.
-    train = assembler.transform(data.where(F.col("hour") < cut)).persist()
+    # The label of an hour comes from the next one, which must lie before the cut too.
+    train = assembler.transform(data.where(F.expr("hour + interval 1 hour") < cut)).persist()
     test = assembler.transform(data.where(F.col("hour") >= cut))
     if train.isEmpty():
         # Too little history for any training example: predict even odds.
         scored = test.withColumn("p_up", F.lit(0.5))
     else:
         model = LogisticRegression(regParam=reg, maxIter=50).fit(train)
+        train.unpersist()
         scored = model.transform(test).withColumn("p_up", vector_to_array("probability")[1])
     predictions = scored.select(
         "symbol", "hour", "p_up",

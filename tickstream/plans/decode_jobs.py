@@ -27,8 +27,8 @@ def parse_json_array(spark: SparkSession, folder: str) -> DataFrame:
     rec = F.col(D.RECORDS)
     return parsed.select(
         *MESSAGE_ID,
-        F.size(rec).cast("int").alias("n_records"),
-        F.size(F.filter(rec, lambda r: r.isNull())).cast("int").alias("n_null_elements"),
+        F.when(rec.isNotNull(), F.size(rec)).cast("int").alias("n_records"),
+        F.when(rec.isNotNull(), F.size(F.filter(rec, lambda r: r.isNull()))).cast("int").alias("n_null_elements"),
         F.try_element_at(rec, F.lit(1))["symbol"].alias("first_symbol"),
     )
 

@@ -11,13 +11,13 @@ from tickstream.operators.decode import decoded_quotes
 from tickstream.plans.tables import live_quotes, messages
 
 
-def quotes(spark: SparkSession, folder: str) -> DataFrame:
+def quotes(spark: SparkSession, folder: str, dedupe: bool = True) -> DataFrame:
     """Normalised quotes from distinct messages of the landed topic."""
-    return decoded_quotes(messages(spark, folder))
+    return decoded_quotes(messages(spark, folder), dedupe)
 
 
 def latest_quote_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
-    return M.latest_quote_per_symbol(quotes(spark, folder))
+    return M.latest_quote_per_symbol(quotes(spark, folder, dedupe=False))
 
 
 def symbol_name_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +57,7 @@ def symbol_volatility_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_price_grid(spark: SparkSession, folder: str) -> DataFrame:
-    return M.hourly_price_grid(quotes(spark, folder))
+    return M.hourly_price_grid(quotes(spark, folder, dedupe=False))
 
 
 def cross_feed_price_disagreement(spark: SparkSession, folder: str, threshold_pct: float = 0.5) -> DataFrame:
@@ -65,7 +65,7 @@ def cross_feed_price_disagreement(spark: SparkSession, folder: str, threshold_pc
 
 
 def live_quotes_drift(spark: SparkSession, folder: str) -> DataFrame:
-    return M.live_quotes_drift(quotes(spark, folder), live_quotes(spark, folder))
+    return M.live_quotes_drift(quotes(spark, folder, dedupe=False), live_quotes(spark, folder))
 
 
 def symbol_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +93,7 @@ def change_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 def symbol_comovement_components(spark: SparkSession, folder: str) -> DataFrame:
     from tickstream.operators.comovement import symbol_comovement_components as components
 
-    return components(quotes(spark, folder))
+    return components(quotes(spark, folder, dedupe=False))
 
 
 def price_direction_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +101,7 @@ def price_direction_model(spark: SparkSession, folder: str) -> DataFrame:
     from tickstream.operators.comovement import hourly_returns
     from tickstream.operators.direction import price_direction_model as fit
 
-    predictions, _ = fit(hourly_returns(quotes(spark, folder)))
+    predictions, _ = fit(hourly_returns(quotes(spark, folder, dedupe=False)))
     return predictions
 
 
@@ -110,5 +110,5 @@ def price_direction_model_eval(spark: SparkSession, folder: str) -> DataFrame:
     from tickstream.operators.comovement import hourly_returns
     from tickstream.operators.direction import price_direction_model as fit
 
-    _, evaluation = fit(hourly_returns(quotes(spark, folder)))
+    _, evaluation = fit(hourly_returns(quotes(spark, folder, dedupe=False)))
     return evaluation

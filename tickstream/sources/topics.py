@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from typing import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,7 +76,9 @@ def _next_offsets(spark: SparkSession, path: str, topic: str) -> DataFrame | Non
     """Next free offset per partition of a folder topic, None if the folder is new."""
     try:
         existing = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return (
         existing.where(F.col("topic") == topic)
