@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.llm.words import in_chunks, mix, word_hashes
@@ -80,6 +80,8 @@ def _own(text: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def _scored(models):
+    """Loss of each text under each model, as a text that the model has not learnt from and as one that it has."""
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches, "text"):
             words, pairs, before, counts = _ids(batch.column("text"))
@@ -88,31 +90,34 @@ def _scored(models):
             own_before = np.concatenate(([1], own_words[:-1]))[: len(words)]
             own_before[before == (1 << WORD_BITS) - 1] = 1
             losses = []
-            for model, members in zip(models.value, _members(batch)):
-                learnt = members[text]
-                single = (model.words[words] - own_words * learnt + 1) / (model.words[:-1].sum() - (counts * members)[text] + len(model.words))
-                pair = model.pairs[pairs] - own_pairs * learnt + BACK_OFF * single
-                cost = -np.log(pair / (np.maximum(model.words[before] - own_before * learnt, 0) + BACK_OFF))
-                losses.append(np.bincount(text, weights=cost, minlength=len(counts)) / np.maximum(counts, 1))
-            columns = [pa.array(c, mask=counts == 0) for c in (losses[1], losses[0], losses[0] - losses[1])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts), *columns], names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
+            for model in models.value:
+                total = model.words[:-1].sum() + len(model.words)
+                for learnt in (0, 1):
+                    single = np.maximum(model.words[words] - learnt * own_words + 1, 1) / np.maximum(total - learnt * counts[text], 1)
+                    pair = np.maximum(model.pairs[pairs] - learnt * own_pairs, 0) + BACK_OFF * single
+                    cost = -np.log(pair / (np.maximum(model.words[before] - learnt * own_before, 0) + BACK_OFF))
+                    losses.append(pa.array(np.bincount(text, weights=cost, minlength=len(counts)) / np.maximum(counts, 1), mask=counts == 0))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts), *losses], names=["doc_id", "n_words", "b0", "b1", "t0", "t1"])
 
     return score
 
 
-def score_documents(docs: DataFrame, target: Column) -> DataFrame:
-    """(doc_id, n_words, target_loss, background_loss, score) for every row of ``docs`` (doc_id, text, what ``target`` needs).
+def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """(doc_id, n_words, target_loss, background_loss, score) for every row of ``docs`` (doc_id, text; more columns are ignored).
 
-    ``target`` is true for the documents that the target model learns from; null
-    counts as false.  Losses are in nats per word.  A null text or one without words
-    has null losses and score.
+    ``target`` has the doc_id of each document that the target model learns from.  It
+    may grow with the corpus, so it is never broadcast.  Losses are in nats per word.
+    A null text or one without words has null losses and score.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(target, F.lit(False)).alias("target"))
-    share = rows.agg(F.avg(F.col("target").cast("double"))).first()[0] or 0.0
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    target = target.select(F.col("doc_id").cast("long"), F.lit(True).alias("target")).distinct().hint("merge")
+    marked = lambda rows: rows.join(target, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False)))
+    share = marked(texts.select("doc_id")).agg(F.avg(F.col("target").cast("double"))).first()[0] or 0.0
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000
-    rows = rows.withColumn("background", drawn)
-    counts = rows.select("text", "background", "target").mapInArrow(_counted, "id long, background long, target long")
+
+    learning = marked(texts).select("text", drawn.alias("background"), "target")
+    counts = learning.mapInArrow(_counted, "id long, background long, target long")
     # At most one row for each word id and pair id, which are a fixed number.
     counts = counts.groupBy("id").agg(F.sum("background").alias("background"), F.sum("target").alias("target")).toArrow()
     models = []
@@ -120,12 +125,13 @@ def score_documents(docs: DataFrame, target: Column) -> DataFrame:
         full = np.zeros((1 << WORD_BITS) + (1 << PAIR_BITS), dtype=np.float32)
         full[counts["id"].to_numpy()] = counts[column].to_numpy()
         models.append(Counts(full[: 1 << WORD_BITS], full[1 << WORD_BITS :]))
-    schema = "doc_id long, n_words long, target_loss double, background_loss double, score double"
-    return rows.mapInArrow(_scored(spark.sparkContext.broadcast(models)), schema)
+    schema = "doc_id long, n_words long, b0 double, b1 double, t0 double, t1 double"
+    losses = marked(texts.mapInArrow(_scored(spark.sparkContext.broadcast(models)), schema))
+    losses = losses.select("doc_id", "n_words", F.when(F.col("target"), F.col("t1")).otherwise(F.col("t0")).alias("target_loss"), F.when(drawn, F.col("b1")).otherwise(F.col("b0")).alias("background_loss"))
+    return losses.withColumn("score", F.col("background_loss") - F.col("target_loss"))
 
 
 def document_lm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score the ``documents`` table against those that the ``labels`` table calls good and not toxic."""
-    good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("good"))
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return score_documents(docs.join(good, "doc_id", "left"), F.col("good"))
+    good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1 and toxic = 0")
+    return score_documents(spark.read.parquet(f"{folder}/documents.parquet"), good)
