@@ -1,29 +1,35 @@
 """Strict JSON profiling and UTF-8 text of payloads (inputs made up for the test)."""
 
-from pyspark.sql import functions as F
+from tickstream.functions.payload import json_profile, utf8_text
 
-from tickstream.functions.payload import json_profile, profile_payload, utf8_text
+PROFILES = [
+    (None, (None, None, None)),
+    (b"  [1, 2] \n", (True, "array", 2)),
+    (b"[NaN, -Infinity]", (True, "array", 2)),
+    (b"[]", (True, "array", 0)),
+    (b'{"a":1,"a":2}', (True, "object", None)),
+    (b"{'a':1}", (False, None, None)),
+    (b'{"a":1} junk', (False, None, None)),
+    (b'{"a":1}, 2', (False, None, None)),
+    (b'1], [2', (False, None, None)),
+    (b'1, "w": 2', (False, None, None)),
+    (b'[{"a":1}', (False, None, None)),
+    (b'"x"', (True, "string", None)),
+    (b"true", (True, "boolean", None)),
+    (b"null", (True, "null", None)),
+    (b"1.5", (True, "number", None)),
+    (b"[\xff]", (False, None, None)),
+    (b"", (False, None, None)),
+    (b"  ", (False, None, None)),
+]
 
 
-def test_profile_rules():
-    assert profile_payload(None) == (None, None, None)
-    assert profile_payload(b"  [1, 2] \n") == (True, "array", 2)
-    assert profile_payload(b"[NaN, -Infinity]") == (True, "array", 2)
-    assert profile_payload(b'{"a":1,"a":2}') == (True, "object", None)
-    assert profile_payload(b"{'a':1}") == (False, None, None)
-    assert profile_payload(b'{"a":1} junk') == (False, None, None)
-    assert profile_payload(b'[{"a":1}') == (False, None, None)
-    assert profile_payload(b'"x"') == (True, "string", None)
-    assert profile_payload(b"true") == (True, "boolean", None)
-    assert profile_payload(b"null") == (True, "null", None)
-    assert profile_payload(b"1.5") == (True, "number", None)
-    assert profile_payload(b"[\xff]") == (False, None, None)
-    assert profile_payload(b"") == (False, None, None)
+def test_profile_rules(spark):
+    df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(PROFILES)], "i int, v binary")
+    found = {r["i"]: tuple(r["p"]) for r in df.select("i", json_profile("v").alias("p")).collect()}
+    assert [found[i] for i in range(len(PROFILES))] == [p for _, p in PROFILES]
 
 
-def test_profile_udf_and_text(spark):
-    df = spark.createDataFrame([(b"[1]",), (None,), (b"a\xffb",)], "v binary")
-    rows = df.select(json_profile("v").alias("p"), utf8_text("v").alias("t")).collect()
-    assert tuple(rows[0]["p"]) == (True, "array", 1)
-    assert rows[1]["p"]["valid"] is None and rows[1]["t"] is None
-    assert rows[2]["t"] == "a�b" and rows[2]["p"]["valid"] is False
+def test_text_replaces_invalid_bytes(spark):
+    df = spark.createDataFrame([(b"a\xffb",), (None,)], "v binary")
+    assert [r["t"] for r in df.select(utf8_text("v").alias("t")).collect()] == ["a�b", None]

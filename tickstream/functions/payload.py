@@ -1,30 +1,20 @@
-"""Payload text and JSON profiling.
+"""Payload text and JSON profiling, with Spark's own functions only.
 
 ``utf8_text`` is the decoding every job shares: bytes are read as UTF-8 and each
-invalid byte sequence becomes U+FFFD.  It stays in the JVM.
+invalid byte sequence becomes U+FFFD.
 
 ``json_profile`` answers a stricter question than Spark's lenient JSON reader:
 is the payload exactly one standard JSON value, surrounded only by white space?
-Spark's parsers either ignore trailing text or reject bare ``NaN``, so this one
-check runs as an Arrow-batched pandas UDF over whole batches of payloads.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-PROFILE_TYPE = T.StructType(
-    [
-        T.StructField("valid", T.BooleanType(), True),
-        T.StructField("json_type", T.StringType(), True),
-        T.StructField("n_elements", T.IntegerType(), True),
-    ]
-)
+from tickstream.session import allow_duplicate_json_keys
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 
 def utf8_text(col) -> Column:
@@ -33,54 +23,28 @@ def utf8_text(col) -> Column:
     return F.make_valid_utf8(c.cast("string"))
 
 
-def _json_kind(value) -> str:
-    if isinstance(value, list):
-        return "array"
-    if isinstance(value, dict):
-        return "object"
-    if isinstance(value, str):
-        return "string"
-    if isinstance(value, bool):
-        return "boolean"
-    if value is None:
-        return "null"
-    return "number"
-
-
-def profile_payload(raw) -> tuple:
-    """(valid, json_type, n_elements) of one payload given as bytes or str.
+def json_profile(col) -> Column:
+    """Struct (valid, json_type, n_elements) of a binary or string payload column.
 
-    Standard JSON with bare NaN/Infinity/-Infinity accepted as numbers and
-    repeated keys allowed (the last one wins).  White space around the value is
-    the JSON set: space, tab, line feed, carriage return.
+    Bare NaN, Infinity and -Infinity count as numbers and keys may repeat.  A null
+    payload has no profile; invalid UTF-8 is not valid.  Spark's reader ignores what
+    follows the first value, so the payload is read inside an array and inside an
+    object: only a single value leaves both with exactly one entry.
     """
-    if raw is None:
-        return (None, None, None)
-    if isinstance(raw, (bytes, bytearray, memoryview)):
-        try:
-            text = bytes(raw).decode("utf-8")
-        except UnicodeDecodeError:
-            return (False, None, None)
-    else:
-        text = raw
-    try:
-        value = json.loads(text)
-    except (ValueError, RecursionError):
-        return (False, None, None)
-    kind = _json_kind(value)
-    return (True, kind, len(value) if kind == "array" else None)
-
-
-@F.pandas_udf(PROFILE_TYPE)
-def _profile_udf(values: pd.Series) -> pd.DataFrame:
-    rows = [profile_payload(v) for v in values]
-    out = pd.DataFrame(rows, columns=["valid", "json_type", "n_elements"])
-    out["valid"] = out["valid"].astype("boolean")
-    out["n_elements"] = out["n_elements"].astype("Int32")
-    return out
-
-
-def json_profile(col) -> Column:
-    """Struct (valid, json_type, n_elements) of a binary or string payload column."""
+    allow_duplicate_json_keys(SparkSession.active())
     c = F.col(col) if isinstance(col, str) else col
-    return _profile_udf(c)
+    text = F.when(F.is_valid_utf8(c.cast("string")), c.cast("string"))
+    in_array = F.try_variant_get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "variant", _STRICT), "$", "array<variant>")
+    in_object = F.try_variant_get(F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "variant", _STRICT), "$", "map<string,variant>")
+    value = F.when((F.size(in_array) == 1) & (F.size(in_object) == 1), F.get(in_array, F.lit(0)))
+    kind = F.schema_of_variant(value)
+    json_type = (
+        F.when(kind.startswith("ARRAY"), "array")
+        .when(kind.startswith("OBJECT"), "object")
+        .when(kind == "STRING", "string")
+        .when(kind == "BOOLEAN", "boolean")
+        .when(kind == "VOID", "null")
+        .when(kind.isNotNull(), "number")
+    )
+    n_elements = F.when(kind.startswith("ARRAY"), F.size(F.try_variant_get(value, "$", "array<variant>")))
+    return F.struct(F.when(c.isNotNull(), kind.isNotNull()).alias("valid"), json_type.alias("json_type"), n_elements.alias("n_elements"))

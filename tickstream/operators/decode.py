@@ -137,16 +137,21 @@ def normalize_symbol(col) -> Column:
     return F.upper(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
-def decoded_quotes(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+def with_clean_symbol(rows: DataFrame) -> DataFrame:
+    """The rows with a symbol, trimmed and upper-cased; ``raw_symbol`` keeps it as decoded."""
+    rows = rows.withColumn("raw_symbol", F.col("symbol")).withColumn("symbol", normalize_symbol("symbol"))
+    return rows.where(F.col("symbol").isNotNull() & (F.length("symbol") > 0))
+
+
+def decoded_quotes(messages: DataFrame, dedupe: bool = True, schema: T.StructType = QUOTE_SCHEMA) -> DataFrame:
     """Quotes for market analytics.
 
     Rows decoded from distinct messages, timed by the message timestamp, with
     the envelope (topic, partition, offset, timestamp, key), the element
     position ``pos``, the symbol trimmed and upper-cased and rows without a
-    symbol dropped.  ``raw_symbol`` keeps the symbol as decoded.
+    symbol dropped.  ``raw_symbol`` keeps the symbol as decoded.  ``schema``
+    names the fields to decode, ``symbol`` among them.
     """
     src = distinct_messages(messages) if dedupe else messages
     src = src.select("key", "value", *MESSAGE_ID, "timestamp")
-    rows = decode_messages(src, keep=["key", *MESSAGE_ID, "timestamp"], with_pos=True)
-    rows = rows.withColumn("raw_symbol", F.col("symbol")).withColumn("symbol", normalize_symbol("symbol"))
-    return rows.where(F.col("symbol").isNotNull() & (F.length("symbol") > 0))
+    return with_clean_symbol(decode_messages(src, schema, keep=["key", *MESSAGE_ID, "timestamp"], with_pos=True))

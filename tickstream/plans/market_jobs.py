@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstream.operators import hourly as H
 from tickstream.operators import market as M
 from tickstream.operators import sketches as S
 from tickstream.operators.decode import decoded_quotes
-from tickstream.plans.tables import live_quotes, messages
+from tickstream.plans.tables import live_quotes, messages, poll_responses, symbol_sectors
+from tickstream.schemas import VOLUME_SCHEMA
 
 
 def quotes(spark: SparkSession, folder: str, dedupe: bool = True) -> DataFrame:
@@ -112,3 +114,23 @@ def price_direction_model_eval(spark: SparkSession, folder: str) -> DataFrame:
 
     _, evaluation = fit(hourly_returns(quotes(spark, folder, dedupe=False)))
     return evaluation
+
+
+def sector_performance_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """How each sector moves, hour by hour, for the dashboard's market overview."""
+    return H.sector_performance_hourly(quotes(spark, folder, dedupe=False), symbol_sectors(spark, folder))
+
+
+def symbol_volume_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Traded volume per symbol and hour, from the feeds that send a volume."""
+    return H.symbol_volume_profile(decoded_quotes(messages(spark, folder), schema=VOLUME_SCHEMA))
+
+
+def price_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly closing prices from the topic, with hours it missed filled from polled responses."""
+    return H.price_history_backfill(quotes(spark, folder, dedupe=False), H.polled_quotes(poll_responses(spark, folder)))
+
+
+def crossover_backtest(spark: SparkSession, folder: str, fast: int = 6, slow: int = 24) -> DataFrame:
+    """A moving-average crossover on hourly prices against holding the symbol."""
+    return H.crossover_backtest(quotes(spark, folder, dedupe=False), fast, slow)

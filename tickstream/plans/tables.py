@@ -34,3 +34,7 @@ def committed_offsets(spark: SparkSession, folder: str) -> DataFrame:
 
 def live_quotes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "live_quotes")
+
+
+def symbol_sectors(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "symbol_sectors")

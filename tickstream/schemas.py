@@ -15,6 +15,9 @@ QUOTE_SCHEMA = T.StructType(
     ]
 )
 
+# The day's traded volume so far, which only some feeds send.
+VOLUME_SCHEMA = T.StructType([T.StructField("symbol", T.StringType(), True), T.StructField("volume", T.DoubleType(), True)])
+
 # A snapshot is a JSON array of quote records.
 SNAPSHOT_SCHEMA = T.ArrayType(QUOTE_SCHEMA, True)
 
