@@ -152,6 +152,9 @@ def decoded_quotes(messages: DataFrame, dedupe: bool = True, schema: T.StructTyp
     symbol dropped.  ``raw_symbol`` keeps the symbol as decoded.  ``schema``
     names the fields to decode, ``symbol`` among them.
     """
-    src = distinct_messages(messages) if dedupe else messages
-    src = src.select("key", "value", *MESSAGE_ID, "timestamp")
-    return with_clean_symbol(decode_messages(src, schema, keep=["key", *MESSAGE_ID, "timestamp"], with_pos=True))
+    keep = ["key", *MESSAGE_ID, "timestamp"]
+    parsed = parse_json_array(payload_to_text(messages, keep), schema, keep)
+    # Copies go after parsing, so only the wanted fields are shuffled and not the payloads.
+    parsed = distinct_messages(parsed) if dedupe else parsed
+    rows = explode_records(parsed, keep, with_pos=True)
+    return with_clean_symbol(flatten_record(rows, [*keep, "pos"], schema.fieldNames()))

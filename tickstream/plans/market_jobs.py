@@ -10,7 +10,7 @@ from tickstream.operators import market as M
 from tickstream.operators import sketches as S
 from tickstream.operators.decode import decoded_quotes
 from tickstream.plans.tables import live_quotes, messages, poll_responses, symbol_sectors
-from tickstream.schemas import VOLUME_SCHEMA
+from tickstream.schemas import SYMBOL_SCHEMA, VOLUME_SCHEMA
 
 
 def quotes(spark: SparkSession, folder: str, dedupe: bool = True) -> DataFrame:
@@ -18,6 +18,11 @@ def quotes(spark: SparkSession, folder: str, dedupe: bool = True) -> DataFrame:
     return decoded_quotes(messages(spark, folder), dedupe)
 
 
+def quoted_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """The same rows as ``quotes`` with the symbol as their only quote field."""
+    return decoded_quotes(messages(spark, folder), schema=SYMBOL_SCHEMA)
+
+
 def latest_quote_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
     return M.latest_quote_per_symbol(quotes(spark, folder, dedupe=False))
 
@@ -31,7 +36,7 @@ def quote_ohlc_minute(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def symbol_activity_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    return M.symbol_activity_hourly(quotes(spark, folder))
+    return M.symbol_activity_hourly(quoted_symbols(spark, folder))
 
 
 def top_movers_per_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +44,7 @@ def top_movers_per_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_active_symbols(spark: SparkSession, folder: str) -> DataFrame:
-    return M.top_active_symbols(quotes(spark, folder))
+    return M.top_active_symbols(quoted_symbols(spark, folder))
 
 
 def price_jump_flags(spark: SparkSession, folder: str, threshold_pct: float = 20.0) -> DataFrame:
@@ -81,11 +86,11 @@ def actives_membership_changes(spark: SparkSession, folder: str, feed_key: str =
 
 
 def distinct_symbols_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return S.distinct_symbols_approx(quotes(spark, folder))
+    return S.distinct_symbols_approx(quoted_symbols(spark, folder))
 
 
 def symbol_heavy_hitters_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return S.symbol_heavy_hitters(quotes(spark, folder))
+    return S.symbol_heavy_hitters(quoted_symbols(spark, folder))
 
 
 def change_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:

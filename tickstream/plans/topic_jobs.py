@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-
 from tickstream.operators import quality as Q
 from tickstream.operators import topiclog as L
 from tickstream.operators.decode import distinct_messages
 from tickstream.plans.tables import committed_offsets, messages
 from tickstream.operators import offsets as O
+from tickstream.operators.quote_table import QUOTE_KEY, usable_quotes
+from tickstream.sources.parquet_tables import append_new
 from tickstream.session import allow_duplicate_json_keys, run_folder
 
 
@@ -119,4 +120,13 @@ def quote_stream_restart(spark: SparkSession, folder: str, query_name: str = "qu
     return O.resume_decode(committed_offsets(spark, folder), messages(spark, folder), query_name)
 
 
+def quote_table_daily(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The table that analysts query: every usable quote once, stored by day; returns it.
 
+    ``path`` also takes the quarantine of unusable quotes.  A later call with the same
+    path adds the quotes of new messages.
+    """
+    run = path or run_folder(spark, "quote_table")
+    usable, unusable = usable_quotes(messages(spark, folder))
+    append_new(unusable, f"{run}/quarantine", QUOTE_KEY)
+    return append_new(usable, f"{run}/quotes", QUOTE_KEY, partition_by=["day"])

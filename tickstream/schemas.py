@@ -15,6 +15,9 @@ QUOTE_SCHEMA = T.StructType(
     ]
 )
 
+# For jobs that only ask which symbols are quoted.
+SYMBOL_SCHEMA = T.StructType([T.StructField("symbol", T.StringType(), True)])
+
 # The day's traded volume so far, which only some feeds send.
 VOLUME_SCHEMA = T.StructType([T.StructField("symbol", T.StringType(), True), T.StructField("volume", T.DoubleType(), True)])
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from typing import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
@@ -72,19 +72,16 @@ def _as_glob(path: str) -> str:
     return f"{trimmed[:-1]}[{trimmed[-1]}]"
 
 
-def _next_offsets(spark: SparkSession, path: str, topic: str) -> DataFrame | None:
-    """Next free offset per partition of a folder topic, None if the folder is new."""
+def _next_offsets(spark: SparkSession, path: str, topic: str) -> dict[int, int]:
+    """Next free offset of each partition of a folder topic; empty if the folder is new."""
     try:
         existing = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
-    return (
-        existing.where(F.col("topic") == topic)
-        .groupBy("partition")
-        .agg((F.max("offset") + 1).alias("_base"))
-    )
+        return {}
+    # One row for each partition of the topic.
+    return dict(existing.where(F.col("topic") == topic).groupBy("partition").agg(F.max("offset") + 1).collect())
 
 
 def write_topic(
@@ -97,29 +94,27 @@ def write_topic(
     order_by: Iterable[str] = (),
     bootstrap_servers: str | None = None,
     key_partitioning: bool = True,
+    batch_id: int | None = None,
 ) -> None:
     """Append messages (columns ``key``, ``value``) to a topic.
 
-    Kafka assigns partitions and offsets itself.  A folder topic does it here:
+    Kafka assigns offsets itself, and partitions too unless ``partition_by`` or
+    ``order_by`` is given.  Otherwise it is done here:
     a keyed message goes to the partition of its key's hash, a keyless one to
     the partition of ``partition_by`` (or partition 0), so messages that must
     stay in order share a partition.  With ``key_partitioning`` off, every
     message goes by ``partition_by``.  Offsets continue each partition's log in
-    ``order_by`` order.  ``timestamp`` is taken from the frame when it has one,
-    else the write time.
+    ``order_by`` order, with gaps.  ``timestamp`` is taken from the frame when it has
+    one, else the write time.
+
+    With ``batch_id`` a folder topic keeps the messages in a folder of that batch,
+    which a replay of the batch replaces.  A topic takes either such batches or
+    plain writes, not both.
     """
+    partition_by, order_by = list(partition_by), list(order_by)
     key = F.col("key").cast("binary") if "key" in df.columns else F.lit(None).cast("binary")
     value = F.col("value").cast("binary")
-    if bootstrap_servers:
-        (
-            df.select(key.alias("key"), value.alias("value"))
-            .write.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("topic", topic)
-            .save()
-        )
-        return
-    if path is None:
+    if not bootstrap_servers and path is None:
         raise ValueError("give a topic folder path or Kafka bootstrap_servers")
     spark = df.sparkSession
     part_cols = [F.col(c) for c in partition_by]
@@ -139,23 +134,33 @@ def write_topic(
         ts.alias("timestamp"),
         *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)],
     )
-    order = [F.col(f"_o{i}") for i in range(len(list(order_by)))] or [F.monotonically_increasing_id()]
-    # One topic partition is one log, written in order, as a broker partition is.
-    seq = F.row_number().over(Window.partitionBy("partition").orderBy(*order)) - 1
-    staged = staged.withColumn("_seq", seq)
+    order = [f"_o{i}" for i in range(len(order_by))]
+    if bootstrap_servers:
+        if partition_by or order_by:
+            # One task sends each partition, so that its order is kept.
+            messages = staged.repartition(num_partitions, "partition").sortWithinPartitions("partition", *order).select("key", "value", "partition")
+        else:
+            messages = staged.select("key", "value")
+        messages.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save()
+        return
+
+    # Tasks take ranges of the log, so a busy partition is spread over many of them, and row ids rise from range to range.
+    if order:
+        staged = staged.repartitionByRange("partition", *order).sortWithinPartitions("partition", *order)
     bases = _next_offsets(spark, path, topic)
-    if bases is not None:
-        staged = staged.join(bases, "partition", "left")
-        offset = F.coalesce(F.col("_base"), F.lit(0)) + F.col("_seq")
-    else:
-        offset = F.col("_seq")
+    base = F.lit(0)
+    if bases:
+        base = F.coalesce(F.create_map(*[F.lit(x) for pair in bases.items() for x in pair])[F.col("partition")], base)
     out = staged.select(
         "key",
         "value",
         F.lit(topic).alias("topic"),
         "partition",
-        offset.cast("long").alias("offset"),
+        (base + F.monotonically_increasing_id()).cast("long").alias("offset"),
         "timestamp",
         F.lit(0).alias("timestampType"),
     )
-    out.write.mode("append").parquet(path)
+    if batch_id is None:
+        out.write.mode("append").parquet(path)
+    else:
+        out.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
