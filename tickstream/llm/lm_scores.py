@@ -1,16 +1,21 @@
 """Score documents by the difference of two n-gram language models.
 
 A target model learns from documents of the wanted kind, a background model from
-as large a random share of all documents, so that the two match in size.  Both are
-bigram models over one vocabulary: words, hashed to a fixed number of ids.  Each token costs a model its negative log probability; the
-background's cost less the target's, averaged over a document, says how much
-more the document looks like the target than like the corpus.  A document that a
-model has learnt from is taken out of its counts while it is scored.
-
-Word pairs are hashed as well, so the models have a fixed size whatever the
-corpus, while their counts come from every document.  A bigram's probability is
-its share among the pairs that begin with the same word, backed off to the single
-word's share, which in turn backs off to a uniform one.
+all documents; its counts are scaled to the target's size, so that the two are
+smoothed alike.  Both are bigram models over the words of the corpus.  Each token
+costs a model its negative log probability; the background's cost less the
+target's, averaged over a document, says how much more the document looks like the
+target than like the corpus.  A document that a model has learnt from is taken out
+of its counts while it is scored.
+
+A bigram's probability is its share among the occurrences of the word before it,
+backed off to the single word's share, which in turn backs off to a uniform one.
+
+Words and pairs are counted under their full 64-bit hashes in tables that grow with
+the corpus.  Texts are dealt into blocks of bounded size, and hashes into as many
+slices.  A block sends its own counts to each slice, packed, and gets back the
+corpus's counts of what other blocks have too, so even the most frequent pair is one
+entry for each block.
 """
 
 from __future__ import annotations
@@ -20,84 +25,162 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstream.llm.words import in_chunks, mix, word_hashes
+from tickstream.llm.words import in_chunks, mix, text_bytes, word_hashes
+from tickstream.session import run_folder
 
-WORD_BITS = 18
-PAIR_BITS = 21
+BLOCK_BYTES = 8 << 20
 BACK_OFF = 2.0
+_START = np.uint64(0)
+_PACKED = pa.schema([("slice", pa.int64()), ("block", pa.int64()), ("n", pa.int64()), ("ids", pa.binary()), ("background", pa.binary()), ("target", pa.binary())])
 
 
-class Counts(NamedTuple):
-    """How often each word id and each pair id occurs."""
+class Sizes(NamedTuple):
+    """Different words of the corpus, all its words, and the words of the target documents."""
 
+    vocabulary: int
+    background: int
+    target: int
+
+
+class Tokens(NamedTuple):
+    """Numbers of each token's word, of the word before it and of their pair among ``ids``; and the text of each token.
+
+    ``background`` and ``target`` count the ids in all texts and in the target's.
+    """
+
+    ids: np.ndarray
     words: np.ndarray
+    before: np.ndarray
     pairs: np.ndarray
+    text: np.ndarray
+    counts: np.ndarray
+    background: np.ndarray
+    target: np.ndarray
+
+
+def _word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Id of each word, an even number, and the number of words of each text."""
+    found = word_hashes(texts)
+    return found.hashes & ~np.uint64(1), found.counts()
+
+
+def _tokens(texts: pa.Table, learnt: np.ndarray) -> Tokens:
+    """Tokens of a block; ``learnt`` says which texts the target model learns from.  Each text begins after ``_START``."""
+    parts = [_word_ids(batch.column("text")) for batch in in_chunks(texts.select(["text"]).to_batches(), "text")]
+    words = np.concatenate([np.zeros(0, dtype=np.uint64), *[p[0] for p in parts]])
+    counts = np.concatenate([np.zeros(0, dtype=np.int64), *[p[1] for p in parts]])
+    text, first = np.repeat(np.arange(len(counts)), counts), (np.cumsum(counts) - counts)[counts > 0]
+    before = np.concatenate(([_START], words[:-1]))[: len(words)]
+    before[first] = _START
+    pairs = mix(mix(before + np.uint64(1)) + words) | np.uint64(1)
+    ids, which = np.unique(np.concatenate(([_START], words, pairs)), return_inverse=True)
+    start, words, pairs = which[0], which[1 : len(words) + 1], which[len(words) + 1 :]
+    before = np.concatenate(([start], words[:-1]))[: len(words)]
+    before[first] = start
+    sums = []
+    for on in (np.ones(len(counts), dtype=bool), learnt):
+        sums.append(sum(np.bincount(x[on[text]], minlength=len(ids)) for x in (words, pairs)))
+        sums[-1][start] += int((counts[on] > 0).sum())
+    return Tokens(ids, words, before, pairs, text, counts, *sums)
+
+
+def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words and bytes of each text."""
+    for batch in in_chunks(batches, "text"):
+        _, ends = text_bytes(batch.column("text"))
+        columns = [batch.column("doc_id"), pa.array(_word_ids(batch.column("text"))[1]), pa.array(np.diff(ends, prepend=0))]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "words", "bytes"])
+
 
+def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different words of each piece of the texts."""
+    for batch in in_chunks(batches, "text"):
+        yield pa.RecordBatch.from_arrays([pa.array(np.unique(_word_ids(batch.column("text"))[0]).view(np.int64))], names=["id"])
+
+
+def _learnt(texts: pa.Table, target: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Which texts are among the target's doc_ids."""
+    return pc.is_in(texts["doc_id"], value_set=target, skip_nulls=True).to_numpy().astype(bool)
 
-def _ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word id and pair id of each token, the word id before it, and the number of tokens of each text.
 
-    The first token of a text follows the last word id, which stands for the start.
+def _packed(rows: list[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]) -> pa.Table:
+    """Rows of slice, block, ordered ids and their counts for both models, the last three compressed.
+
+    Ids become differences, and bytes of the same rank stand together, so that the many zero bytes take no space.
     """
-    found = word_hashes(texts)
-    counts = found.counts()
-    words = (found.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-    words = np.minimum(words, (1 << WORD_BITS) - 2)
-    before = np.concatenate(([0], words[:-1]))[: len(words)]
-    before[(found.ends - counts)[counts > 0]] = (1 << WORD_BITS) - 1
-    pairs = (mix((before << WORD_BITS | words).astype(np.uint64)) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
-    return words, pairs, before, counts
+    squeeze = lambda x: pa.compress(x.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+    rows = [(part, block, len(ids), squeeze(np.diff(ids, prepend=np.uint64(0))), *map(squeeze, counts)) for part, block, ids, *counts in rows if len(ids)]
+    return pa.Table.from_arrays([pa.array(c, type=t) for c, t in zip(list(zip(*rows)) or [[]] * 6, _PACKED.types)], schema=_PACKED)
 
 
-def _members(batch: pa.RecordBatch) -> list[np.ndarray]:
-    """Which texts the background and the target model learn from."""
-    return [np.array(batch.column(c).to_pylist(), dtype=bool) for c in ("background", "target")]
+def _unpacked(rows: pa.Table) -> list[np.ndarray]:
+    """Ids and their counts for both models, of all rows end to end."""
+    sizes, out = rows["n"].drop_null().to_pylist(), []
+    for column, kind in (("ids", np.uint64), ("background", np.int64), ("target", np.int64)):
+        parts = [np.frombuffer(pa.decompress(x, 8 * n, "zstd"), dtype=np.uint8).reshape(8, -1).T.copy().view(kind)[:, 0] for x, n in zip(rows[column].drop_null().to_pylist(), sizes)]
+        out.append(np.concatenate([np.zeros(0, dtype=kind), *[x.cumsum(dtype=kind) if column == "ids" else x for x in parts]]))
+    return out
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of one task for both models, as word ids followed by pair ids."""
-    n_words, n_pairs = 1 << WORD_BITS, 1 << PAIR_BITS
-    total = np.zeros((2, n_words + n_pairs), dtype=np.int64)
-    for batch in in_chunks(batches, "text"):
-        words, pairs, _, counts = _ids(batch.column("text"))
-        for row, members in zip(total, _members(batch)):
-            on = np.repeat(members, counts)
-            row[:n_words] += np.bincount(words[on], minlength=n_words)
-            row[n_words:] += np.bincount(pairs[on], minlength=n_pairs)
-            row[n_words - 1] += int((counts[members] > 0).sum())
-    for start in range(0, n_words + n_pairs, n_words):
-        ids = start + np.flatnonzero(total[:, start : start + n_words].any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(ids), *map(pa.array, total[:, ids])], names=["id", "background", "target"])
+def _counted(n_slices: int):
+    """How often a block has each of its words and pairs."""
+
+    def count(key: tuple[pa.Scalar, ...], texts: pa.Table, target: pa.Table) -> pa.Table:
+        tokens = _tokens(texts, _learnt(texts, target["id"]))
+        # Ids are in order, and so are their slices.
+        ends = np.searchsorted((tokens.ids >> np.uint64(32)) * np.uint64(n_slices) >> np.uint64(32), np.arange(n_slices + 1, dtype=np.uint64))
+        return _packed([(k, key[0].as_py(), *[x[s:e] for x in (tokens.ids, tokens.background, tokens.target)]) for k, (s, e) in enumerate(zip(ends, ends[1:])) if s < e])
+
+    return count
+
+
+def _summed(parts: pa.Table) -> pa.Table:
+    """The corpus's counts of a slice, for each block those of the ids that other blocks have too."""
+    ids, *counts = _unpacked(parts)
+    found, which, blocks = np.unique(ids, return_inverse=True, return_counts=True)
+    sums = [np.bincount(which, weights=c, minlength=len(found)).astype(np.int64) for c in counts]
+    ends, rows = np.cumsum(parts["n"].to_numpy()), []
+    for part, block, start, end in zip(parts["slice"].to_pylist(), parts["block"].to_pylist(), [0, *ends], ends):
+        own = which[start:end]
+        own = own[blocks[own] > 1]
+        rows.append((part, block, found[own], *[s[own] for s in sums]))
+    return _packed(rows)
 
 
 def _own(text: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """How often each token's id occurs in its own text."""
-    _, which, times = np.unique(text << PAIR_BITS | ids, return_inverse=True, return_counts=True)
+    _, which, times = np.unique(text << 32 | ids, return_inverse=True, return_counts=True)
     return times[which]
 
 
-def _scored(models):
-    """Loss of each text under each model, as a text that the model has not learnt from and as one that it has."""
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_chunks(batches, "text"):
-            words, pairs, before, counts = _ids(batch.column("text"))
-            text = np.repeat(np.arange(len(counts)), counts)
-            own_words, own_pairs = _own(text, words), _own(text, pairs)
-            own_before = np.concatenate(([1], own_words[:-1]))[: len(words)]
-            own_before[before == (1 << WORD_BITS) - 1] = 1
-            losses = []
-            for model in models.value:
-                total = model.words[:-1].sum() + len(model.words)
-                for learnt in (0, 1):
-                    single = np.maximum(model.words[words] - learnt * own_words + 1, 1) / np.maximum(total - learnt * counts[text], 1)
-                    pair = np.maximum(model.pairs[pairs] - learnt * own_pairs, 0) + BACK_OFF * single
-                    cost = -np.log(pair / (np.maximum(model.words[before] - learnt * own_before, 0) + BACK_OFF))
-                    losses.append(pa.array(np.bincount(text, weights=cost, minlength=len(counts)) / np.maximum(counts, 1), mask=counts == 0))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts), *losses], names=["doc_id", "n_words", "b0", "b1", "t0", "t1"])
+def _scored(sizes: Sizes):
+    """Loss of each text of a block under both models."""
+
+    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
+        learnt = _learnt(texts, known["id"])
+        tokens = _tokens(texts, learnt)
+        # A block knows the count of what no other block has.
+        ids, background, target = _unpacked(known)
+        at = np.searchsorted(tokens.ids, ids)
+        tokens.background[at], tokens.target[at] = background, target
+        own_words, own_pairs = _own(tokens.text, tokens.words), _own(tokens.text, tokens.pairs)
+        own_before = np.concatenate(([1], own_words[:-1]))[: len(own_words)]
+        own_before[(np.cumsum(tokens.counts) - tokens.counts)[tokens.counts > 0]] = 1
+        losses = []
+        for model, total, scale, out in (
+            (tokens.target, sizes.target, 1.0, learnt[tokens.text]),
+            (tokens.background, sizes.background, sizes.target / max(sizes.background, 1), True),
+        ):
+            single = (scale * (model[tokens.words] - out * own_words) + 1) / (scale * (total - out * tokens.counts[tokens.text]) + sizes.vocabulary)
+            pair = scale * (model[tokens.pairs] - out * own_pairs) + BACK_OFF * single
+            cost = -np.log(pair / (scale * (model[tokens.before] - out * own_before) + BACK_OFF))
+            sums = np.bincount(tokens.text, weights=cost, minlength=len(tokens.counts))
+            losses.append(pa.array(sums / np.maximum(tokens.counts, 1), mask=tokens.counts == 0))
+        return pa.table({"doc_id": texts["doc_id"], "n_words": tokens.counts, "target_loss": losses[0], "background_loss": losses[1]})
 
     return score
 
@@ -110,24 +193,24 @@ def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
     A null text or one without words has null losses and score.
     """
     spark = docs.sparkSession
+    folder = run_folder(spark, "lm-scores")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    target = target.select(F.col("doc_id").cast("long"), F.lit(True).alias("target")).distinct().hint("merge")
-    marked = lambda rows: rows.join(target, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False)))
-    share = marked(texts.select("doc_id")).agg(F.avg(F.col("target").cast("double"))).first()[0] or 0.0
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000
-
-    learning = marked(texts).select("text", drawn.alias("background"), "target")
-    counts = learning.mapInArrow(_counted, "id long, background long, target long")
-    # At most one row for each word id and pair id, which are a fixed number.
-    counts = counts.groupBy("id").agg(F.sum("background").alias("background"), F.sum("target").alias("target")).toArrow()
-    models = []
-    for column in ("background", "target"):
-        full = np.zeros((1 << WORD_BITS) + (1 << PAIR_BITS), dtype=np.float32)
-        full[counts["id"].to_numpy()] = counts[column].to_numpy()
-        models.append(Counts(full[: 1 << WORD_BITS], full[1 << WORD_BITS :]))
-    schema = "doc_id long, n_words long, b0 double, b1 double, t0 double, t1 double"
-    losses = marked(texts.mapInArrow(_scored(spark.sparkContext.broadcast(models)), schema))
-    losses = losses.select("doc_id", "n_words", F.when(F.col("target"), F.col("t1")).otherwise(F.col("t0")).alias("target_loss"), F.when(drawn, F.col("b1")).otherwise(F.col("b0")).alias("background_loss"))
+    target = target.select(F.col("doc_id").cast("long").alias("id")).distinct()
+
+    texts.mapInArrow(_measured, "doc_id long, words long, bytes long").write.parquet(f"{folder}/sizes")
+    measured = spark.read.parquet(f"{folder}/sizes")
+    n_bytes, background = measured.agg(F.sum("bytes"), F.sum("words")).first()
+    wanted = measured.join(target.select(F.col("id").alias("doc_id")).hint("merge"), "doc_id", "left_semi").agg(F.sum("words")).first()[0]
+    sizes = Sizes(texts.select("text").mapInArrow(_vocabulary, "id long").distinct().count(), background or 0, wanted or 0)
+
+    n_blocks = (n_bytes or 0) // BLOCK_BYTES + 1
+    block = lambda doc_id: F.pmod(F.xxhash64(doc_id), F.lit(n_blocks)).cast("long").alias("block")
+    texts = texts.select(block("doc_id"), "doc_id", "text").groupBy("block")
+    target = target.select(block("id"), "id")
+    packed = "slice long, block long, n long, ids binary, background binary, target binary"
+    counts = texts.cogroup(target.groupBy("block")).applyInArrow(_counted(n_blocks), packed)
+    known = counts.groupBy("slice").applyInArrow(_summed, packed).unionByName(target, allowMissingColumns=True)
+    losses = texts.cogroup(known.groupBy("block")).applyInArrow(_scored(sizes), "doc_id long, n_words long, target_loss double, background_loss double")
     return losses.withColumn("score", F.col("background_loss") - F.col("target_loss"))
 
 
