@@ -2,7 +2,7 @@
 
 import random
 
-from tickstream.llm.toxicity import fit_toxicity_model, score_toxicity, train
+from tickstream.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.conftest import ODD
 
 #: Made-up prose, and two made-up families of toxic words.
@@ -34,8 +34,7 @@ def test_held_out_documents_and_sentences(spark):
 
 def test_long_texts_are_scored_whole(spark, odd_docs, no_docs):
     rng = random.Random(6)
-    texts = [document(rng, i % 2)[0] for i in range(200)]
-    model = train(texts, [i % 2 for i in range(200)], [1.0] * 200)
+    model = fit_toxicity_model(spark.createDataFrame([(i, document(rng, i % 2)[0], i % 2) for i in range(400)], "doc_id long, text string, toxic int"))
     plain = "ñandú dolo fime. " * 200_000
     long = [(1, plain), (2, plain + "vexy gusa."), (3, "é" * 3_000_000 + " vexy"), (4, "short"), (5, "zarga vexy " + plain)]
     got = {r["doc_id"]: r for r in score_toxicity(spark.createDataFrame(long, "doc_id long, text string"), model).collect()}

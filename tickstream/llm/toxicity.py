@@ -13,6 +13,7 @@ Nothing but the text goes into a score.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.llm.language_id import held_out
-from tickstream.llm.words import mix, text_bytes
+from tickstream.llm.words import in_chunks, mix, text_bytes
+from tickstream.session import run_folder
 
 SAMPLE_TEXTS = 10_000
 SAMPLE_CHARS = 16_000_000
@@ -114,48 +116,68 @@ def _rates(scores: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, scores + _BASE) - np.logaddexp(0, _BASE)
 
 
-def train(texts: list[str], toxic: list[int], weights: list[float], steps: int = 2000, rate: float = 1.0) -> ToxicityModel:
-    """Learn from the labels of whole texts; each text counts ``weights`` times.
+def _keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The different words of each sentence as keys, and the text of each sentence."""
+    data, ends = text_bytes(pc.utf8_lower(texts))
+    found = _sentences(data, np.concatenate(([0], ends[:-1])))
+    text = np.searchsorted(ends, found.starts[:-1], side="right")
+    return _distinct(found.hashes << np.uint64(_BITS) | found.sentence.astype(np.uint64)), text
 
-    Without texts of both kinds nothing is learnt, and the model knows no words.
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts, and toxic ones, each word is."""
+    for batch in in_chunks(batches, "text"):
+        keys, text_of = _keys(batch.column("text"))
+        words, sentence = _split(keys)
+        words, text = _split(_distinct(words << np.uint64(_BITS) | text_of[sentence].astype(np.uint64)))
+        names, which, counts = np.unique(words, return_inverse=True, return_counts=True)
+        toxic = np.bincount(which, weights=batch.column("toxic").to_numpy()[text], minlength=len(names)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(counts), pa.array(toxic)], names=["word", "n", "toxic"])
+
+
+def _known(names: np.ndarray):
+    """For each text with words among ``names``: their places, and the number of each one's sentence."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_chunks(batches, "text"):
+            keys, text = _keys(batch.column("text"))
+            words, sentence = _split(keys)
+            at = np.isin(words, names)
+            place, sentence = np.searchsorted(names, words[at]), sentence[at]
+            own = text[sentence]
+            rows = [(place[own == i], sentence[own == i]) for i in np.unique(own)]
+            toxic = batch.column("toxic").take(pa.array(np.unique(own)))
+            lists = [pa.array([row[k] for row in rows], type=pa.list_(pa.int64())) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays([toxic, *lists], names=["toxic", "words", "sentences"])
+
+    return find
+
+
+def learn_weights(bags: list[tuple[int, list[int], list[int]]], share: dict[int, float], n_words: int, steps: int = 2000, rate: float = 1.0) -> np.ndarray:
+    """Weights of the words by gradient descent on the labels of whole texts.
+
+    ``bags`` has, for each text, whether it is toxic, its words and their sentences; each
+    text stands for as many as ``1 / share`` of its label.
     """
-    truth, share = np.array(toxic) == 1, np.array(weights, dtype=float)
-    keys, in_texts, text_of = [], [], []
-    for some in np.array_split(np.arange(len(texts)), -(-len(texts) // 256)) if truth.any() and not truth.all() else []:
-        data, ends = text_bytes(pc.utf8_lower(pa.array([texts[i] for i in some])))
-        found = _sentences(data, np.concatenate(([0], ends[:-1])))
-        text = some[np.minimum(np.searchsorted(ends, found.starts[:-1], side="right"), len(some) - 1)]
-        word = found.hashes << np.uint64(_BITS)
-        keys.append(_distinct(word | (found.sentence + sum(map(len, text_of))).astype(np.uint64)))
-        in_texts.append(_distinct(word | text[found.sentence].astype(np.uint64)))
-        text_of.append(text)
-    if not sum(map(len, keys)):
-        return ToxicityModel(np.zeros(0, dtype=np.uint64), np.zeros(0))
-
-    # Chernoff's bound on a surplus of toxic texts, against the number of words tried.
-    words, texts_with = _split(np.concatenate(in_texts))
-    names, which, counts = np.unique(words, return_inverse=True, return_counts=True)
-    part = np.clip(np.bincount(which, weights=truth[texts_with]) / counts, 1e-9, 1 - 1e-9)
-    usual = truth.mean()
-    surplus = counts * (part * np.log(part / usual) + (1 - part) * np.log((1 - part) / (1 - usual)))
-    names = names[(part > usual) & (surplus > np.log(len(names)))]
-
-    words, sentence = _split(np.concatenate(keys))
-    known = np.isin(words, names)
-    word = np.searchsorted(names, words[known])
-    # Sentences without known words are clean and need no place.
-    held, sentence = np.unique(sentence[known], return_inverse=True)
-    text = np.concatenate(text_of)[held]
-    weight, power = np.zeros(len(names)), 1e-6
+    sizes = [len(words) for _, words, _ in bags]
+    text = np.repeat(np.arange(len(bags)), sizes)
+    word = np.concatenate([words for _, words, _ in bags]).astype(np.int64)
+    place = np.stack((text, np.concatenate([sentences for _, _, sentences in bags]).astype(np.int64)), axis=1)
+    held, sentence = np.unique(place, axis=0, return_inverse=True)
+    text = held[:, 0]
+    truth = np.array([toxic == 1 for toxic, _, _ in bags])
+    pull = np.where(truth, 1 / share[1], 1 / share[0])
+    weight, power = np.zeros(n_words), 1e-6
     for _ in range(steps):
         score = np.bincount(sentence, weights=weight[word], minlength=len(held))
-        clean = (1 - _LEAK) * np.exp(-np.bincount(text, weights=_rates(score), minlength=len(texts)))
+        clean = (1 - _LEAK) * np.exp(-np.bincount(text, weights=_rates(score), minlength=len(bags)))
         # Slope of the loss by a sentence's rate: what it adds to a clean text, or explains in a toxic one.
-        slope = (np.where(truth, -clean / (1 - clean), 1.0) * share)[text] / (1 + np.exp(-score - _BASE))
-        step = np.bincount(word, weights=slope[sentence], minlength=len(names))
-        power += (step**2).max(initial=0)
+        slope = (np.where(truth, -clean / (1 - clean), 1.0) * pull)[text] / (1 + np.exp(-score - _BASE))
+        step = np.bincount(word, weights=slope[sentence], minlength=n_words)
+        # One pace for all words, so that what many texts share learns first.
+        power += (step**2).max()
         weight = np.maximum(weight - rate * step / np.sqrt(power), 0)
-    return ToxicityModel(names[weight > 0], weight[weight > 0])
+    return weight
 
 
 def _scored(model: ToxicityModel):
@@ -214,9 +236,22 @@ def fit_toxicity_model(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, sa
     part = {0: 0.75, 1: 0.25}
     share = {toxic: min(1.0, part[toxic] * sample_texts / n, part[toxic] * sample_chars / max(chars, 1)) for toxic, n, chars in totals}
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000_007)) / 1_000_000_007
-    drawn = usable.where(draw < F.when(F.col("toxic") == 1, share.get(1, 0)).otherwise(share.get(0, 0)))
-    rows = sorted(map(tuple, drawn.select("toxic", "text").collect()))
-    return train([text for _, text in rows], [toxic for toxic, _ in rows], [1 / share[toxic] for toxic, _ in rows])
+    folder = run_folder(labelled.sparkSession, "toxicity")
+    usable.where(draw < F.when(F.col("toxic") == 1, share.get(1, 0)).otherwise(share.get(0, 0))).select("toxic", "text").write.parquet(folder)
+    sample = labelled.sparkSession.read.parquet(folder)
+    n, toxic, chars = sample.agg(F.count("*"), F.sum("toxic"), F.sum(F.length("text"))).first()
+    names = np.zeros(0, dtype=np.uint64)
+    if toxic and toxic < n:
+        # Chernoff's bound on a surplus of toxic texts, against the most words that there can be.
+        counts = sample.mapInArrow(_counted, "word long, n long, toxic long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+        part, usual = F.col("toxic") / F.col("n"), toxic / n
+        clean = F.when(part < 1, (1 - part) * F.log((1 - part) / (1 - usual))).otherwise(0)
+        telling = counts.where((part > usual) & (F.col("n") * (part * F.log(part / usual) + clean) > math.log(chars)))
+        names = np.sort(np.array([word for word, in telling.select("word").collect()], dtype=np.int64).view(np.uint64))
+    if not len(names):
+        return ToxicityModel(names, np.zeros(0))
+    weights = learn_weights(sorted(map(tuple, sample.mapInArrow(_known(names), "toxic int, words array<long>, sentences array<long>").collect())), share, len(names))
+    return ToxicityModel(names[weights > 0], weights[weights > 0])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
