@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickstream.operators.decode import decode_messages, distinct_messages
 from tickstream.operators.encode import decode_records, encode_records, encode_snapshot_by_feed_hour
-from tickstream.operators.polling import distinct_responses, is_success
+from tickstream.operators.polling import distinct_responses, publishable_bodies
 from tickstream.plans.tables import endpoints, messages, poll_responses, typed_lines
 from tickstream.schemas import MESSAGE_ID
 from tickstream.session import run_folder
@@ -28,7 +28,7 @@ def endpoint_poll_publish(
 ) -> DataFrame:
     """One keyless message per successful fetch with a body, in fetch order per endpoint."""
     r = distinct_responses(poll_responses(spark, folder))
-    ok = r.where(is_success(F.col("status")) & F.col("value").isNotNull() & (F.length("value") > 0))
+    ok = publishable_bodies(r)
     out = ok.select(
         F.lit(None).cast("binary").alias("key"), "value", "endpoint_id", "fetched_at", "response_id",
         F.col("fetched_at").alias("timestamp"),
@@ -90,6 +90,3 @@ def encode_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     msgs = distinct_messages(messages(spark, folder).select("key", "value", *MESSAGE_ID, "timestamp"))
     rows = decode_messages(msgs, keep=["key", *MESSAGE_ID, "timestamp"], with_pos=True)
     return encode_snapshot_by_feed_hour(rows)
-
-
-

@@ -58,7 +58,8 @@ def read_topic(
         # The file stream source lists a directory or a glob; a glob of the
         # path itself also accepts a single landed file.
         path = _as_glob(path)
-        reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+        # Folders of micro-batches below it are no partition columns.
+        reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", "true")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(path).select(*ENVELOPE_COLUMNS)
