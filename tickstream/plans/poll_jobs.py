@@ -65,11 +65,12 @@ def snapshot_table_infer(spark: SparkSession, folder: str, table_path: str | Non
     from tickstream.session import allow_duplicate_json_keys
 
     allow_duplicate_json_keys(spark)
+    run = run_folder(spark, "snapshot_table")
     bodies = P.distinct_responses(poll_responses(spark, folder)).where(F.col("status") == 200)
-    objects = I.snapshot_objects(bodies)
-    report = I.infer_fields(objects).persist()
+    I.infer_fields(I.snapshot_objects(bodies)).write.parquet(f"{run}/fields")
+    report = spark.read.parquet(f"{run}/fields")
     # The report has one row per distinct key name, so the schema is small.
-    fields = sorted((r["field"], r["type"]) for r in report.select("field", "type").collect())
-    path = table_path or run_folder(spark, "snapshot_table")
-    I.inferred_table(objects, fields).write.mode("overwrite").parquet(path)
-    return report
+    fields = sorted(map(tuple, report.select("field", "ddl").collect()))
+    path = table_path or f"{run}/table"
+    I.inferred_table(I.object_texts(bodies, run), fields).write.mode("overwrite").parquet(path)
+    return report.drop("ddl")
