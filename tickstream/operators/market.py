@@ -38,11 +38,11 @@ def usable_price(quotes: DataFrame, positive: bool = False) -> DataFrame:
     return quotes.where(cond)
 
 
-def latest_quote_per_symbol(quotes: DataFrame) -> DataFrame:
-    """The newest quote of every symbol with its message identity."""
+def latest_quote_per_symbol(quotes: DataFrame, *within: str) -> DataFrame:
+    """The newest quote of every symbol with its message identity, for each value of the ``within`` columns if any are given."""
     cols = ["name", "change", "price", "changesPercentage", "timestamp", "topic", "partition", "offset"]
-    newest = quotes.groupBy("symbol").agg(F.max_by(F.struct(*cols), quote_order()).alias("q"))
-    return newest.select("symbol", *[F.col(f"q.{c}").alias(c) for c in cols])
+    newest = quotes.groupBy("symbol", *within).agg(F.max_by(F.struct(*cols), quote_order()).alias("q"))
+    return newest.select("symbol", *within, *[F.col(f"q.{c}").alias(c) for c in cols])
 
 
 def symbol_name_changes(quotes: DataFrame) -> DataFrame:
