@@ -135,24 +135,25 @@ def unpack(book: Codebook, payload: bytes, counts: np.ndarray, offsets: np.ndarr
 
 
 def _tokenized(tokenizer: str, end_id: int):
+    """Packed ids of each document; a last row of each task has how often it used each id instead."""
+
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
+        total = np.zeros(max(encode.size, end_id + 1), dtype=np.int64)
+        row = lambda *columns: pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()))], names=["doc_id", "ids", "counts"])
         for batch in in_chunks(batches, "text"):
             ids = [x + end for x in encode.encode(batch.column("text").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, type=pa.binary())], names=["doc_id", "ids"])
+            total += np.bincount(np.frombuffer(b"".join(ids), dtype="<u4"), minlength=len(total))
+            yield row(batch.column("doc_id"), ids, [None] * len(ids))
+        yield row([None], [None], [total.tobytes()])
 
     return tokenize
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, dtype=np.int64)
-    for batch in in_chunks(batches, "ids"):
-        found = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), dtype="<u4"))
-        if len(found) > len(total):
-            found, total = total, found
-        total[: len(found)] += found
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = sum(np.frombuffer(part, dtype=np.int64) for batch in batches for part in batch.column("counts").to_pylist())
     ids = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], names=["id", "n"])
+    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.atleast_1d(total)[ids])], names=["id", "n"])
 
 
 def _coded(ids: np.ndarray, lengths: np.ndarray):
@@ -214,17 +215,18 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     spark = docs.sparkSession
     scratch = run_folder(spark, "token-files")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    texts.mapInArrow(_tokenized(tokenizer or default_tokenizer(), end_id), "doc_id long, ids binary").write.option("compression", "zstd").parquet(f"{scratch}/ids")
-    ids = spark.read.parquet(f"{scratch}/ids")
+    texts.mapInArrow(_tokenized(tokenizer or default_tokenizer(), end_id), "doc_id long, ids binary, counts binary").write.option("compression", "zstd").parquet(f"{scratch}/ids")
+    written = spark.read.parquet(f"{scratch}/ids")
     # One row for each id of the vocabulary at most.
-    counts = ids.select("ids").mapInArrow(_counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).orderBy("id").toPandas()
+    counts = written.select("counts").where("counts IS NOT NULL").mapInArrow(_summed, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).orderBy("id").toPandas()
     symbols = counts["id"].to_numpy(dtype=np.int64)
     lengths = code_lengths(counts["n"].to_numpy(dtype=np.int64))
     spark.createDataFrame(list(zip(symbols.tolist(), lengths.tolist())), "id long, bits long").coalesce(1).write.parquet(f"{folder}/codebook")
     if len(symbols):
-        coded = ids.mapInArrow(_coded(symbols, lengths), "doc_id long, n long, marks binary, payload binary")
-        ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-        blocks = ordered.mapInArrow(_blocks, _BLOCK_SCHEMA)
+        code = _coded(symbols, lengths)
+        # Ordered before they are coded: to find the borders, Spark reads all rows once more.
+        ordered = written.where("counts IS NULL").select("doc_id", "ids").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+        blocks = ordered.mapInArrow(lambda batches: _blocks(code(batches)), _BLOCK_SCHEMA)
     else:
         blocks = spark.createDataFrame([], _BLOCK_SCHEMA)
     blocks.write.option("compression", "none").parquet(f"{folder}/blocks")

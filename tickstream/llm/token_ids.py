@@ -31,8 +31,11 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.size = self.tokenizer.get_vocab_size()
-        self.remember = remember
+        # Words seen lately, and those seen before them; when the first are too many, the others go.
+        self.remember = remember // 2
         self.memory: dict[str, bytes] = {"": b""}
+        self.earlier: dict[str, bytes] = {}
+        self.merge = self.tokenizer.model.tokenize
         self.to_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         whole = self._whole(["Straße, ÉTÉ.\n\n don't  x9 ", "Straße,", "ÉTÉ.", "don't", "x9"])
         self.by_word = whole[0] == b"".join(whole[1:])
@@ -46,21 +49,23 @@ class Encoder:
         """Ids of a lower-case run of letters, or of one punctuation mark."""
         if not word.isascii():
             word = self.to_letters(word)[0][0]
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
+        return array("I", [t.id for t in self.merge(word)]).tobytes()
 
     def _learn(self, words: set[str]) -> None:
-        memory, hard = self.memory, []
+        memory, earlier, letters, ends, hard = self.memory, self.earlier, self._letters, self.ends, []
         for word in words:
-            end = word[-1] if word[-1] in ",." else ""
-            stem = word[:-1] if end else word
-            low = stem.lower()
-            if self.plain and low.isalpha() and "Σ" not in stem and (low.isascii() or unicodedata.is_normalized("NFC", stem)):
-                ids = memory.get(low)
-                if ids is None:
-                    ids = memory[low] = self._letters(low)
-                memory[word] = ids + self.ends[end]
-            else:
-                hard.append(word)
+            ids = earlier.get(word)
+            if ids is None:
+                end = word[-1] if word[-1] in ",." else ""
+                stem = word[:-1] if end else word
+                low = stem.lower()
+                if not (self.plain and low.isalpha() and (low.isascii() or "Σ" not in stem and unicodedata.is_normalized("NFC", stem))):
+                    hard.append(word)
+                    continue
+                ids = memory.get(low) or earlier.get(low) or letters(low)
+                memory[low] = ids
+                ids += ends[end]
+            memory[word] = ids
         if hard:
             memory.update(zip(hard, self._whole(hard)))
 
@@ -69,17 +74,11 @@ class Encoder:
         texts = [t or "" for t in texts]
         if not self.by_word:
             return self._whole(texts)
-        out = []
-        for text in texts:
-            if len(self.memory) > self.remember:
-                self.memory = {"": b""}
-            words = text.replace("\n", " ").split(" ")
-            try:
-                out.append(b"".join(map(self.memory.__getitem__, words)))
-            except KeyError:
-                self._learn(set(words).difference(self.memory))
-                out.append(b"".join(map(self.memory.__getitem__, words)))
-        return out
+        if len(self.memory) > self.remember:
+            self.memory, self.earlier = {"": b""}, self.memory
+        words = [text.replace("\n", " ").split(" ") for text in texts]
+        self._learn(set().union(*words).difference(self.memory))
+        return [b"".join(map(self.memory.__getitem__, text)) for text in words]
 
 
 @functools.lru_cache(maxsize=2)
