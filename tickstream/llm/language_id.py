@@ -7,8 +7,10 @@ gradient descent on lines of labelled documents.  After training, embedding and
 linear layer fold into one small table of scores for each subword, so a whole text
 of any length costs one look-up per byte and size.
 
-A fifth of the labelled sample is held back: it sets the temperature of the
-softmax, and the score below which a prediction is rejected.
+The softmax always picks one of the languages learnt, however foreign the text.  So the
+model also knows how frequent each subword is in each language, and a text whose subwords
+are rarer on average than in any text held back from training is rejected.  That fifth of
+the labelled sample also sets the temperature of the softmax.
 """
 
 from __future__ import annotations
@@ -25,6 +27,9 @@ from tickstream.llm.words import in_chunks, text_bytes
 
 SAMPLE_TEXTS = 4000
 UNKNOWN = "und"
+#: How much rarer subwords may be than in the strangest text held back, as a logarithm.
+MARGIN = 0.3
+LONGEST_STEP = 50.0
 _BITS = 14
 _SIZES = (2, 3, 4)
 _FOLDED = np.full(256, 32, dtype=np.uint32)
@@ -33,7 +38,11 @@ _FOLDED[97:123] = _FOLDED[65:91] = np.arange(97, 123)
 
 
 class LanguageModel(NamedTuple):
-    """Languages, their scores for each subword (a last row of zeros is for none), offsets, and the rejection limit."""
+    """Languages, what each subword adds to a text (a last row of zeros is for none), offsets, and the rejection limit.
+
+    A row of the table has the subword's score for each language, the logarithm of its
+    frequency there, and a one to count it.
+    """
 
     langs: list[str]
     table: np.ndarray
@@ -67,17 +76,29 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(axis=1, keepdims=True)
 
 
-def _logits(model: LanguageModel, texts: pa.Array) -> np.ndarray:
-    """Scores of each text by language; NaN for a text without any subword."""
+def _logits(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Scores of each text by language, and the mean log frequency of its subwords in each; NaN for a text without any subword."""
     ends, found = _subwords(texts)
     sizes = np.diff(ends, prepend=0)
-    sums = np.zeros((len(ends), len(model.langs) + 1))
+    sums = np.zeros((len(ends), model.table.shape[1]))
     full = np.flatnonzero(sizes)
     for ids in found:
         if len(full):
             sums[full] += np.add.reduceat(model.table[ids], (ends - sizes)[full], axis=0)
     with np.errstate(invalid="ignore", divide="ignore"):
-        return sums[:, :-1] / sums[:, -1:] + model.bias
+        scores, usual = np.split(sums[:, :-1] / sums[:, -1:], 2, axis=1)
+    return scores + model.bias, usual
+
+
+def _frequencies(lines: list[tuple[str, int]], n_langs: int) -> np.ndarray:
+    """Logarithm of each subword's share in each language."""
+    counts = np.full((n_langs, 1 << _BITS), 0.5)
+    for lang in range(n_langs):
+        own = [line for line, k in lines if k == lang]
+        for start in range(0, len(own), 1000):
+            for ids in _subwords(pa.array(own[start : start + 1000]))[1]:
+                counts[lang] += np.bincount(ids, minlength=(1 << _BITS) + 1)[:-1]
+    return np.log(counts / counts.sum(axis=1, keepdims=True)).T
 
 
 def train(texts: list[str], langs: list[str], dims: int = 16, epochs: int = 4, rate: float = 0.5, seed: int = 7) -> LanguageModel | None:
@@ -93,7 +114,7 @@ def train(texts: list[str], langs: list[str], dims: int = 16, epochs: int = 4, r
     n, buckets = len(names), 1 << _BITS
     embed = rng.normal(0, 0.1, (buckets, dims)).astype(np.float32)
     linear, bias = np.zeros((dims, n), dtype=np.float32), np.zeros(n, dtype=np.float32)
-    steps = epochs * -(-len(lines) // 64)
+    steps = max(epochs * -(-len(lines) // 64), 400)
     for step in range(steps):
         pick = rng.integers(0, len(lines), 64)
         ends, found = _subwords(pa.array([lines[i][0] for i in pick]))
@@ -107,31 +128,35 @@ def train(texts: list[str], langs: list[str], dims: int = 16, epochs: int = 4, r
         back = error @ linear.T
         linear -= now * hidden.T @ error / 8
         bias -= now * error.mean(axis=0)
-        embed -= now * 64 * x.T @ back
-    table = np.zeros((buckets + 1, n + 1), dtype=np.float32)
-    table[:-1, :-1], table[:-1, -1] = embed @ linear, 1
-    model = LanguageModel(names, table, bias, 0.0)
+        # A bounded step: with one language in most lines the error can build up otherwise.
+        step_embed = 64 * x.T @ back
+        embed -= now * step_embed * min(1.0, LONGEST_STEP / max(float(np.linalg.norm(step_embed)), 1e-9))
+    table = np.zeros((buckets + 1, 2 * n + 1), dtype=np.float32)
+    table[:-1] = np.hstack((embed @ linear, _frequencies(lines, n), np.ones((buckets, 1))))
+    model = LanguageModel(names, table, bias, -np.inf)
 
     check = [(t, names.index(lang)) for t, lang, h in zip(texts, langs, held) if h and any(map(str.isalpha, t))]
     if not check:
         return model
-    logits, truth = _logits(model, pa.array([t for t, _ in check])), np.array([k for _, k in check])
+    (logits, usual), truth = _logits(model, pa.array([t for t, _ in check])), np.array([k for _, k in check])
     usable = np.isfinite(logits).all(axis=1)
-    logits, truth = logits[usable], truth[usable]
+    if not usable.any():
+        return model
+    logits, usual, truth = logits[usable], usual[usable], truth[usable]
     loss = {t: -np.log(_softmax(logits * t)[np.arange(len(truth)), truth] + 1e-9).mean() for t in 2.0 ** np.arange(-3, 6)}
     best = min(loss, key=loss.get)
-    right = _softmax(logits * best)[np.arange(len(truth)), truth]
-    table[:, :-1] *= best
-    return LanguageModel(names, table, bias * best, float(min(0.5, np.quantile(right, 0.001))))
+    table[:, :n] *= best
+    return LanguageModel(names, table, bias * best, float(usual.max(axis=1).min()) - MARGIN)
 
 
 def _predicted(model: LanguageModel | None):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches, "text", 1 << 20):
             texts = batch.column("text")
-            langs, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+            langs, scores, familiar = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), dtype=bool)
             if model:
-                chances = _softmax(np.nan_to_num(_logits(model, texts)))
+                logits, usual = _logits(model, texts)
+                chances, familiar = _softmax(np.nan_to_num(logits)), ~(usual.max(axis=1) < model.reject_below)
                 best, scores = chances.argmax(axis=1), chances.max(axis=1)
                 data, ends = text_bytes(texts)
                 plain = np.concatenate(([0], np.cumsum((_FOLDED[data] != 32) & (data < 128))))[np.concatenate(([0], ends))]
@@ -140,7 +165,7 @@ def _predicted(model: LanguageModel | None):
                         langs[i] = model.langs[best[i]]
                     else:
                         scores[i] = 0
-            accepted = pa.array([model is not None and lang != UNKNOWN and s >= model.reject_below for lang, s in zip(langs, scores)], type=pa.bool_())
+            accepted = pa.array([lang != UNKNOWN and bool(known) for lang, known in zip(langs, familiar)], type=pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(langs), pa.array(scores), accepted], names=["doc_id", "lang_pred", "score", "accepted"])
 
     return predict
@@ -170,8 +195,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     """(doc_id, lang_pred, score, accepted) for every document of ``docs`` (doc_id, text; more columns are ignored).
 
     ``lang_pred`` is ``und`` with score 0 for a null text, a text without letters,
-    or without a model.  ``accepted`` is false there and where the score is below
-    the model's limit.
+    or without a model.  ``accepted`` is false there and for texts unlike any of the
+    languages learnt.
     """
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_predicted(model), "doc_id long, lang_pred string, score double, accepted boolean")
 
