@@ -22,7 +22,8 @@ def test_held_out_documents_and_sentences(spark):
     rng = random.Random(5)
     rows = [(i, document(rng, i % 5 == 0)[0], int(i % 5 == 0), "en") for i in range(600)]
     rows += [(9000, None, 1, "en"), (9001, "zarga", None, "en"), (9002, "", 0, None)]
-    model = fit_toxicity_model(spark.createDataFrame(rows, "doc_id long, text string, toxic int, lang string"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int, lang string")
+    model = fit_toxicity_model(labelled, labelled)
     # The last form of the family was never seen.
     new = {i: document(rng, i % 2 == 0, bad=["vexy", "zarga", "zargunu"]) for i in range(200)}
     scored = score_toxicity(spark.createDataFrame([(i, text) for i, (text, _) in new.items()], "doc_id long, text string"), model).collect()
@@ -34,7 +35,8 @@ def test_held_out_documents_and_sentences(spark):
 
 def test_long_texts_are_scored_whole(spark, odd_docs, no_docs):
     rng = random.Random(6)
-    model = fit_toxicity_model(spark.createDataFrame([(i, document(rng, i % 2)[0], i % 2) for i in range(400)], "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame([(i, document(rng, i % 2)[0], i % 2) for i in range(400)], "doc_id long, text string, toxic int")
+    model = fit_toxicity_model(labelled, labelled)
     plain = "ñandú dolo fime. " * 200_000
     long = [(1, plain), (2, plain + "vexy gusa."), (3, "é" * 3_000_000 + " vexy"), (4, "short"), (5, "zarga vexy " + plain)]
     got = {r["doc_id"]: r for r in score_toxicity(spark.createDataFrame(long, "doc_id long, text string"), model).collect()}
@@ -49,6 +51,7 @@ def test_long_texts_are_scored_whole(spark, odd_docs, no_docs):
 
 def test_labels_of_one_kind_teach_nothing(spark):
     for labels in ([], [0, 0], [1, 1]):
-        model = fit_toxicity_model(spark.createDataFrame([(i, "vexy", k) for i, k in enumerate(labels)], "doc_id long, text string, toxic int"))
+        labelled = spark.createDataFrame([(i, "vexy", k) for i, k in enumerate(labels)], "doc_id long, text string, toxic int")
+        model = fit_toxicity_model(labelled, labelled)
         assert len(model.hashes) == 0
     assert score_toxicity(spark.createDataFrame([(1, "vexy.")], "doc_id long, text string"), model).first()["score"] < 0.01

@@ -134,8 +134,13 @@ def unpack(book: Codebook, payload: bytes, counts: np.ndarray, offsets: np.ndarr
     return out
 
 
+def _kind(n_ids: int) -> np.dtype:
+    """How ids below ``n_ids`` are packed between encoding and coding: in two bytes if they fit."""
+    return np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
+
+
 def _tokenized(tokenizer: str, end_id: int):
-    """Packed ids of each document; a last row of each task has how often it used each id instead."""
+    """Ids of each document, packed as ``_kind`` says; a last row of each task has how often it used each id instead."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
@@ -143,8 +148,11 @@ def _tokenized(tokenizer: str, end_id: int):
         row = lambda *columns: pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()))], names=["doc_id", "ids", "counts"])
         for batch in in_chunks(batches, "text"):
             ids = [x + end for x in encode.encode(batch.column("text").to_pylist())]
-            total += np.bincount(np.frombuffer(b"".join(ids), dtype="<u4"), minlength=len(total))
-            yield row(batch.column("doc_id"), ids, [None] * len(ids))
+            every = np.frombuffer(b"".join(ids), dtype="<u4")
+            total += np.bincount(every, minlength=len(total))
+            kind = _kind(len(total))
+            packed, ends = every.astype(kind).tobytes(), np.cumsum([len(x) for x in ids]) // 4 * kind.itemsize
+            yield row(batch.column("doc_id"), [packed[start:end] for start, end in zip([0, *ends], ends)], [None] * len(ids))
         yield row([None], [None], [total.tobytes()])
 
     return tokenize
@@ -156,13 +164,13 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.atleast_1d(total)[ids])], names=["id", "n"])
 
 
-def _coded(ids: np.ndarray, lengths: np.ndarray):
+def _coded(ids: np.ndarray, lengths: np.ndarray, kind: np.dtype):
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         book = codebook(ids, lengths)
         for batch in in_chunks(batches, "ids"):
             rows = batch.column("ids").to_pylist()
-            counts = np.array([len(x) // 4 for x in rows], dtype=np.int64)
-            payload, ends, at = pack(book, np.frombuffer(b"".join(rows), dtype="<u4"), counts)
+            counts = np.array([len(x) // kind.itemsize for x in rows], dtype=np.int64)
+            payload, ends, at = pack(book, np.frombuffer(b"".join(rows), dtype=kind), counts)
             starts = np.r_[0, ends[:-1]]
             first = np.cumsum(counts) - counts
             marks = [(at[f : f + n : CHECKPOINT] - s * 8).tobytes() for f, n, s in zip(first, counts, starts)]
@@ -213,9 +221,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     Each document ends with ``end_id``; a null or empty text has that id alone.
     """
     spark = docs.sparkSession
+    tokenizer = tokenizer or default_tokenizer()
     scratch = run_folder(spark, "token-files")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    texts.mapInArrow(_tokenized(tokenizer or default_tokenizer(), end_id), "doc_id long, ids binary, counts binary").write.option("compression", "zstd").parquet(f"{scratch}/ids")
+    texts.mapInArrow(_tokenized(tokenizer, end_id), "doc_id long, ids binary, counts binary").write.option("compression", "zstd").parquet(f"{scratch}/ids")
     written = spark.read.parquet(f"{scratch}/ids")
     # One row for each id of the vocabulary at most.
     counts = written.select("counts").where("counts IS NOT NULL").mapInArrow(_summed, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).orderBy("id").toPandas()
@@ -223,7 +232,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     lengths = code_lengths(counts["n"].to_numpy(dtype=np.int64))
     spark.createDataFrame(list(zip(symbols.tolist(), lengths.tolist())), "id long, bits long").coalesce(1).write.parquet(f"{folder}/codebook")
     if len(symbols):
-        code = _coded(symbols, lengths)
+        code = _coded(symbols, lengths, _kind(max(encoder(tokenizer).size, end_id + 1)))
         # Ordered before they are coded: to find the borders, Spark reads all rows once more.
         ordered = written.where("counts IS NULL").select("doc_id", "ids").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
         blocks = ordered.mapInArrow(lambda batches: _blocks(code(batches)), _BLOCK_SCHEMA)

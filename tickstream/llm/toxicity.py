@@ -224,21 +224,25 @@ def _scored(model: ToxicityModel):
     return score
 
 
-def fit_toxicity_model(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, sample_chars: int = SAMPLE_CHARS) -> ToxicityModel:
-    """Train on a sample of ``labelled`` (doc_id, text, toxic 0 or 1), up to about ``sample_texts`` with ``sample_chars`` in all.
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS, sample_chars: int = SAMPLE_CHARS) -> ToxicityModel:
+    """Train on a sample of ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0 or 1), up to about ``sample_texts`` with ``sample_chars`` in all.
 
     A quarter of them are toxic where there are enough; each text then counts for all those
     it was drawn from.  Rows with a null text or label, or with more than ``LONGEST_TEXT``
     characters, are not learnt from.
     """
-    usable = labelled.where(F.col("toxic").isin(0, 1) & (F.length("text") <= LONGEST_TEXT)).select("doc_id", "text", F.col("toxic").cast("int"))
-    totals = usable.groupBy("toxic").agg(F.count("*"), F.sum(F.length("text"))).collect()
+    spark = docs.sparkSession
+    labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
+    usable = docs.select("doc_id", F.length("text").alias("chars")).where(F.col("chars") <= LONGEST_TEXT).join(labels, "doc_id")
+    totals = usable.groupBy("toxic").agg(F.count("*"), F.sum("chars")).collect()
     part = {0: 0.75, 1: 0.25}
     share = {toxic: min(1.0, part[toxic] * sample_texts / n, part[toxic] * sample_chars / max(chars, 1)) for toxic, n, chars in totals}
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000_007)) / 1_000_000_007
-    folder = run_folder(labelled.sparkSession, "toxicity")
-    usable.where(draw < F.when(F.col("toxic") == 1, share.get(1, 0)).otherwise(share.get(0, 0))).select("toxic", "text").write.parquet(folder)
-    sample = labelled.sparkSession.read.parquet(folder)
+    drawn = usable.where(draw < F.when(F.col("toxic") == 1, share.get(1, 0)).otherwise(share.get(0, 0))).select("doc_id", "toxic")
+    folder = run_folder(spark, "toxicity")
+    # The sample's size bounds what is broadcast, so no text is shuffled.
+    docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("toxic", "text").write.parquet(folder)
+    sample = spark.read.parquet(folder)
     n, toxic, chars = sample.agg(F.count("*"), F.sum("toxic"), F.sum(F.length("text"))).first()
     names = np.zeros(0, dtype=np.uint64)
     if toxic and toxic < n:
@@ -268,7 +272,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document of the ``documents`` table, learnt from the ``labels`` of those not held out."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    scored = score_toxicity(docs, fit_toxicity_model(docs.select("doc_id", "text").where(~held_out()).join(labels, "doc_id")))
+    scored = score_toxicity(docs, fit_toxicity_model(docs.where(~held_out()), spark.read.parquet(f"{folder}/labels.parquet")))
     spans = F.array_join(F.transform("offending", lambda s: F.concat_ws(":", s["start"], s["end"])), ",")
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "n_sentences", spans.alias("offending"))
