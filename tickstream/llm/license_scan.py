@@ -1,17 +1,24 @@
 """Find licence notices with a paragraph classifier, confirmed by templates.
 
-Each line of a text is a paragraph.  A logistic regression over its hashed words and
+Lines up to an empty one are a paragraph, as in a licence file with wrapped lines.  A
+notice may also be one line among others, so lines count alone where they match a
+licence better than their paragraph does.  A logistic regression over hashed words and
 word pairs gives the chance of each licence family and of none.  It is trained on
-variations of the templates below and on ordinary lines of the corpus.  A fifth of the
+variations of the templates and on ordinary lines of the corpus.  A fifth of the
 examples is held back to set the temperature of the chances and the limit below which
 a paragraph counts as of unknown family.  What the classifier finds is then compared
 with the templates of the family, word by word.
+
+Templates are the notices below and every paragraph and numbered item of the licence
+texts in ``license_texts``, one file for each family that has a text of its own.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from importlib.resources import files
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +29,8 @@ from pyspark.sql import functions as F
 
 from tickstream.llm.words import in_chunks, mix, word_hashes
 
-#: Notices and opening or closing sentences of public licences, by family.
-TEMPLATES = {
+#: Notices that name a licence, by family.
+NOTICES = {
     "apache": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
@@ -56,16 +63,44 @@ UNKNOWN = "unknown"
 SAMPLE_TEXTS = 400
 MIN_OVERLAP = 0.6
 MIN_OVERLAP_UNKNOWN = 0.3
+MIN_SHARE = 0.5
+_MIN_WORDS = 8
 _BITS = 16
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
 
 class LicenseModel(NamedTuple):
-    """Families, their weights for each hashed feature, and the limit for a known family."""
+    """Families, their weights for each hashed feature, the limit for a known family, and the templates of each."""
 
     families: list[str]
     weights: np.ndarray
     known_from: float
+    templates: dict[str, list[str]]
+
+
+class Match(NamedTuple):
+    """The share of a template's words that a paragraph has in the same order, and their number."""
+
+    overlap: float
+    words: int
+
+
+def paragraphs(text: str) -> list[str]:
+    """Paragraphs of a licence text and the numbered or lettered items in them, each on one line.
+
+    Copyright lines name a holder, and headings are too short to tell a licence, so both are left out.
+    """
+    found = []
+    for block in re.split(r"\n\s*\n", text):
+        items = re.split(r"\n(?=\s*(?:\d+\.|\(?[a-z]\))\s)", block)
+        found += [" ".join(part.split()) for part in ([block, *items] if len(items) > 1 else items)]
+    return [p for p in dict.fromkeys(found) if len(_words(p)) >= _MIN_WORDS and not p.lower().startswith("copyright")]
+
+
+def license_templates() -> dict[str, list[str]]:
+    """All templates by family."""
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files("tickstream.llm").joinpath("license_texts").iterdir() if f.name.endswith(".txt")}
+    return {family: [*notices, *paragraphs(texts.get(family, ""))] for family, notices in NOTICES.items()}
 
 
 def _features(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -92,32 +127,51 @@ def _chances(weights: np.ndarray, lines: pa.Array) -> np.ndarray:
     return x / x.sum(axis=1, keepdims=True)
 
 
-def overlap(paragraph: str, template: str) -> float:
-    """Share of the template's words that the paragraph has in the same order."""
-    a, b = ([w.lower() for w in _WORD.findall(t)] for t in (paragraph, template))
-    best = [0] * (len(b) + 1)
-    for word in a:
-        left = 0
-        for j, other in enumerate(b, 1):
-            above, best[j] = best[j], left + 1 if word == other else max(best[j], best[j - 1])
-            left = above
-    return best[-1] / max(len(b), 1)
+def _words(text: str) -> list[str]:
+    return [w.lower() for w in _WORD.findall(text)]
+
 
+@lru_cache(maxsize=4096)
+def _places(template: str) -> tuple[dict[str, int], int]:
+    """Where each word stands in a template, as the bits of a number, and how many words there are."""
+    places, words = {}, _words(template)
+    for i, word in enumerate(words):
+        places[word] = places.get(word, 0) | 1 << i
+    return places, len(words)
 
-def closest_template(paragraph: str, family: str) -> float:
-    """The best overlap with a template of a family."""
-    return max(overlap(paragraph, t) for t in TEMPLATES[family])
+
+def match(paragraph: list[str], template: str) -> Match:
+    """Compare the words of a paragraph with a template by their longest common subsequence.
+
+    Bit ``i`` of ``free`` is unset where a subsequence grows at word ``i`` of the
+    template, so each word of the paragraph takes a few operations on whole numbers.
+    """
+    places, size = _places(template)
+    everything = (1 << size) - 1
+    free = everything
+    for word in paragraph:
+        if at := free & places.get(word, 0):
+            free = (free + at | free - at) & everything
+    return Match((size - free.bit_count()) / max(size, 1), size - free.bit_count())
+
+
+def closest_template(paragraph: str, templates: list[str]) -> Match:
+    """The match with the greatest overlap, and of those the longest."""
+    words = _words(paragraph)
+    return max(match(words, t) for t in templates)
 
 
 def train(ordinary: list[str], seed: int = 5, epochs: int = 12) -> LicenseModel:
-    """Learn from variations of the templates and from ``ordinary`` lines, without those that match a template."""
+    """Learn from variations of the templates and from ``ordinary`` lines, without those that match a notice."""
     rng = np.random.default_rng(seed)
-    families = [NONE, *TEMPLATES]
-    lines = [(line, 0) for line in ordinary if len(line) > 400 or max(closest_template(line, f) for f in TEMPLATES) < MIN_OVERLAP]
-    for k, family in enumerate(TEMPLATES, 1):
-        for template in TEMPLATES[family]:
+    templates = license_templates()
+    families = [NONE, *templates]
+    notices = [n for family in NOTICES.values() for n in family]
+    lines = [(line, 0) for line in ordinary if len(line) > 400 or closest_template(line, notices).overlap < MIN_OVERLAP]
+    for k, family in enumerate(templates, 1):
+        for template in templates[family]:
             words = template.split()
-            for _ in range(120):
+            for _ in range(120 if template in NOTICES[family] else 12):
                 kept = [w if rng.random() < 0.7 else w.strip('.,;:()"') for w in words if rng.random() < 0.95]
                 around = ordinary[rng.integers(len(ordinary))].split()[: rng.integers(0, 12)] if ordinary and rng.random() < 0.3 else []
                 lines.append((" ".join([*around, *kept] if rng.random() < 0.5 else [*kept, *around]), k))
@@ -140,29 +194,57 @@ def train(ordinary: list[str], seed: int = 5, epochs: int = 12) -> LicenseModel:
     loss = {t: -np.log(_chances(weights * t, texts)[np.arange(len(truth)), truth] + 1e-9).mean() for t in 2.0 ** np.arange(-2, 5)}
     weights *= min(loss, key=loss.get)
     right = _chances(weights, texts)[np.arange(len(truth)), truth][truth > 0]
-    return LicenseModel(families, weights.astype(np.float32), float(min(0.9, np.quantile(right, 0.02))))
+    return LicenseModel(families, weights.astype(np.float32), float(min(0.9, np.quantile(right, 0.02))), templates)
 
 
 _SCHEMA = "doc_id long, paragraph int, family string, chance double, overlap double, text string"
 
 
+class Found(NamedTuple):
+    """A licence paragraph: its family, chance and match."""
+
+    family: str
+    chance: float
+    match: Match
+
+
+def _judged(model: LicenseModel, texts: pa.Array) -> dict[int, Found]:
+    """What the classifier takes for a licence and a template confirms, by place in ``texts``."""
+    chances, found = _chances(model.weights, texts), {}
+    family = chances.argmax(axis=1)
+    for i in np.flatnonzero(family).tolist():
+        name, chance = model.families[family[i]], float(chances[i, family[i]])
+        match = closest_template(texts[i].as_py(), model.templates[name])
+        if match.overlap >= MIN_OVERLAP_UNKNOWN:
+            found[i] = Found(name if chance >= model.known_from and match.overlap >= MIN_OVERLAP else UNKNOWN, chance, match)
+    return found
+
+
+def _wrapped(lines: list[str], parent: np.ndarray) -> list[tuple[int, int]]:
+    """First and last line, exclusive, of every paragraph of two or more lines."""
+    filled = np.array([bool(line.strip()) for line in lines], dtype=bool)
+    goes_on = np.concatenate(([False], filled[1:] & filled[:-1] & (parent[1:] == parent[:-1]))) if len(lines) else filled
+    starts = np.flatnonzero(~goes_on)
+    return [(s, e) for s, e in zip(starts.tolist(), [*starts[1:].tolist(), len(lines)]) if e - s > 1]
+
+
 def _scanned(model: LicenseModel):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches, "text", 1 << 20):
             split = pc.split_pattern(batch.column("text").fill_null(""), "\n")
-            lines, parent = split.flatten(), pc.list_parent_indices(split).to_numpy()
-            chances = _chances(model.weights, lines)
-            family = chances.argmax(axis=1)
-            first = np.searchsorted(parent, parent)
-            doc_ids, rows = batch.column("doc_id").to_pylist(), []
-            for i in np.flatnonzero(family):
-                text, chance, name = lines[int(i)].as_py(), float(chances[i, family[i]]), model.families[family[i]]
-                found = closest_template(text, name)
-                if found < MIN_OVERLAP_UNKNOWN:
-                    continue
-                if chance < model.known_from or found < MIN_OVERLAP:
-                    name = UNKNOWN
-                rows.append((doc_ids[parent[i]], int(i - first[i]), name, chance, found, text))
+            parent, lines = pc.list_parent_indices(split).to_numpy(), split.flatten().to_pylist()
+            found, texts = _judged(model, split.flatten()), dict(enumerate(lines))
+            blocks = _wrapped(lines, parent)
+            joined = [" ".join(lines[s:e]) for s, e in blocks]
+            for k, block in _judged(model, pa.array(joined, type=pa.string())).items():
+                inside = [i for i in range(*blocks[k]) if i in found]
+                alone = sum(found[i].match.words for i in inside if found[i].family != UNKNOWN)
+                if block.family != UNKNOWN and block.match.words > alone and block.match.words >= MIN_SHARE * len(_words(joined[k])):
+                    for i in inside:
+                        del found[i]
+                    found[blocks[k][0]], texts[blocks[k][0]] = block, joined[k]
+            first, doc_ids = np.searchsorted(parent, parent), batch.column("doc_id").to_pylist()
+            rows = [(doc_ids[parent[i]], int(i - first[i]), f.family, f.chance, f.match.overlap, texts[i]) for i, f in sorted(found.items())]
             columns = list(zip(*rows)) or [[]] * 6
             types = [pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.string()]
             yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(columns, types)], names=["doc_id", "paragraph", "family", "chance", "overlap", "text"])
@@ -179,7 +261,7 @@ def fit_license_model(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Lice
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """Licence paragraphs of ``docs`` (doc_id, text; more columns are ignored): number in the text, family, chance, overlap, text.
+    """Licence paragraphs of ``docs`` (doc_id, text; more columns are ignored): number of the first line, family, chance, overlap, text.
 
     ``family`` is ``unknown`` if the classifier is unsure of it or no template of it
     has 60 % of its words in common; below 30 % the paragraph is no licence.  Null and empty texts have no paragraphs.
