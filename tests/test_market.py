@@ -1,9 +1,11 @@
 """Market analytics against direct pandas computations over the same decoded quotes."""
 
 import math
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tickstream.operators import market as M
 from tickstream.operators.decode import decoded_quotes
@@ -70,3 +72,17 @@ def test_rolling_window(quotes):
             g = got[(r.topic, r.partition, r.offset, r.pos)]
             assert g["n_window"] == len(inside)
             assert abs(g["mean_1h"] - np.mean(inside)) < 1e-9
+
+
+def test_rolling_window_with_very_many_quotes(spark):
+    """The time must not grow with the number of quotes in a window."""
+    n = 240_000
+    t = F.timestamp_micros(F.lit(1_772_000_000_000_000) + F.col("id") * 30_000)
+    quotes = spark.range(n).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit(0).alias("pos"), F.lit("A").alias("symbol"), t.alias("timestamp"), (F.col("id") % 7 + 1e6).alias("price"))
+    start = time.monotonic()
+    got = M.rolling_price_stats(quotes).orderBy("offset").toPandas()
+    assert time.monotonic() - start < 60
+    assert (got["n_window"] == np.minimum(np.arange(n) + 1, 120_000)).all()
+    for i in (0, 5, 119_999, 120_000, 200_003):
+        inside = np.arange(max(0, i - 119_999), i + 1) % 7 + 1e6
+        assert abs(got["mean_1h"][i] - inside.mean()) < 1e-6 and abs(got["std_1h"][i] - inside.std()) < 1e-6
