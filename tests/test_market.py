@@ -1,6 +1,7 @@
 """Market analytics against direct pandas computations over the same decoded quotes."""
 
 import math
+import re
 import time
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickstream.operators import market as M
-from tickstream.operators.decode import decoded_quotes
+from tickstream.operators.decode import decoded_quotes, symbol_mentions
 from tickstream.sources.topics import read_topic
 
 ORDER = ["timestamp", "offset", "pos", "topic", "partition"]
@@ -86,3 +87,20 @@ def test_rolling_window_with_very_many_quotes(spark):
     for i in (0, 5, 119_999, 120_000, 200_003):
         inside = np.arange(max(0, i - 119_999), i + 1) % 7 + 1e6
         assert abs(got["mean_1h"][i] - inside.mean()) < 1e-6 and abs(got["std_1h"][i] - inside.std()) < 1e-6
+
+
+def test_activity_counts_messages_without_sorting_quotes(spark, data_dir):
+    messages = read_topic(spark, f"{data_dir}/odd/quote_messages.parquet")
+    twice = messages.limit(1).select(*[F.lit(b'[{"symbol": "zz9"}, {"symbol": " ZZ9"}, null, {"symbol": " "}, {"symbol": "yy9"}]').alias(c) if c == "value" else (F.lit(-5).cast("long").alias(c) if c == "offset" else F.col(c)) for c in messages.columns])
+    messages = messages.unionByName(twice).unionByName(twice)
+    pdf = decoded_quotes(messages).toPandas()
+    pdf["hour"], pdf["key"] = pdf["timestamp"].dt.floor("h"), pdf["key"].map(lambda k: None if k is None else bytes(k))
+    pdf["message"] = list(zip(pdf["topic"], pdf["partition"], pdf["offset"]))
+    by_hour = M.symbol_activity_hourly(symbol_mentions(messages))
+    want = {(s, h.to_pydatetime(), len(g), g["message"].nunique(), g["key"].nunique()) for (s, h), g in pdf.groupby(["symbol", "hour"])}
+    assert {tuple(r) for r in by_hour.collect()} == want
+    counts = sorted((-g["message"].nunique(), s, len(g)) for s, g in pdf.groupby("symbol"))[:20]
+    top = M.top_active_symbols(symbol_mentions(messages))
+    assert [(-r["n_messages"], r["symbol"], r["n_quotes"]) for r in top.orderBy("rank").collect()] == counts
+    for df in (by_hour, top):
+        assert not re.search(r"SortAggregate\(key=\[symbol", df._jdf.queryExecution().executedPlan().toString())
