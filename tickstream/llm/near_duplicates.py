@@ -18,12 +18,11 @@ similarity where all weights are equal, reaches a threshold.
    Pairs whose signatures are far below the threshold are dropped.
 4. The exact similarity of the remaining pairs is computed from the texts, and
    connected pairs form a class.
-5. Where a bucket still holds several classes, its members are paired with more
-   random leaders, those of other classes only, and checked in the same way.
-   Such buckets come from a long passage that many documents share.  What makes
-   two of them near duplicates is the text that few others have, so their members
-   are also dealt by every single place of the signature, and paired where only a
-   few of them have the same shingle there.
+5. Where a bucket still holds several classes, all its members of different
+   classes are compared by their signatures, and the texts of those that may
+   reach the threshold in the same way as before.  Such buckets come from a long
+   passage that many documents share.  A large bucket is cut into blocks, and each
+   two blocks are compared on their own, so no task holds a whole bucket.
 """
 
 from __future__ import annotations
@@ -43,9 +42,9 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS = 24
 BAND_PLACES = 4
-MORE_LEADERS = 4
-#: So many documents of crowded buckets at most share a shingle that tells them from the others.
+#: Buckets of up to so many documents list their pairs; larger ones are compared in blocks of so many.
 FEW = 32
+BLOCK = 512
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -103,9 +102,8 @@ def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(sums[1].view(np.int64)),
                 pa.array(list(band.view(np.int64)), type=pa.list_(pa.int64())),
                 pa.array([row.tobytes() for row in kept.astype(np.uint8)], type=pa.binary()),
-                pa.array(list((kept >> np.uint64(32)).astype(np.uint32).view(np.int32)), type=pa.list_(pa.int32())),
             ],
-            names=["doc_id", "h1", "h2", "bands", "signature", "places"],
+            names=["doc_id", "h1", "h2", "bands", "signature"],
         ).filter(pa.array(full))
 
 
@@ -138,25 +136,24 @@ def _verified(min_similarity: float):
     return verify
 
 
+def _least_agreeing(min_similarity: float) -> float:
+    """In so many places do the signatures of two documents that reach the similarity agree, up to five standard deviations."""
+    places = BANDS * BAND_PLACES
+    return places * min_similarity - 5 * (places * min_similarity * (1 - min_similarity)) ** 0.5
+
+
 def _agreeing(a: str, b: str) -> F.Column:
     """Number of places in which two signatures agree."""
     places = F.sequence(F.lit(1), F.lit(BANDS * BAND_PLACES))
     return F.size(F.filter(places, lambda i: F.substring(a, i, F.lit(1)) == F.substring(b, i, F.lit(1))))
 
 
-def _drawn(member: F.Column | str, k: int) -> F.Column:
-    """A random member of a bucket, another one for each ``k``."""
-    return F.min_by(member, F.xxhash64("doc_id", "bucket", F.lit(k)))
-
-
 def _links(texts: DataFrame, marks: DataFrame, pairs: DataFrame, min_similarity: float, folder: str) -> DataFrame:
     """Those of the ``pairs`` (a, b) that reach the similarity; ``folder`` takes intermediate tables."""
     spark = texts.sparkSession
     pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     pairs = pairs.join(marks.toDF("a", "signature_a"), "a").join(marks.toDF("b", "signature_b"), "b")
-    places = BANDS * BAND_PLACES
-    least = places * min_similarity - 5 * (places * min_similarity * (1 - min_similarity)) ** 0.5
-    pairs.where(_agreeing("signature_a", "signature_b") >= least).select("a", "b").write.parquet(f"{folder}/pairs")
+    pairs.where(_agreeing("signature_a", "signature_b") >= _least_agreeing(min_similarity)).select("a", "b").write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -168,6 +165,63 @@ def _links(texts: DataFrame, marks: DataFrame, pairs: DataFrame, min_similarity:
     return spark.read.parquet(f"{folder}/links")
 
 
+def _alike(min_similarity: float):
+    """Links between two blocks of a bucket, or within one, whose ends differ in class.
+
+    A pair that shares several buckets is compared in the one of their first common band.
+    """
+    least = _least_agreeing(min_similarity)
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        ids, classes, block = (group.column(c).to_numpy() for c in ("doc_id", "class", "block"))
+        signs = np.frombuffer(b"".join(group.column("signature").to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
+        bands = np.array(group.column("bands").to_pylist(), dtype=np.int64)
+        band = int(np.flatnonzero(bands[0] == group.column("bucket")[0].as_py())[0])
+        texts, known = group.column("text"), {}
+
+        def shingled(i: int) -> tuple[np.ndarray, np.ndarray]:
+            if i not in known:
+                known[i] = weighted_shingles(texts.slice(i, 1).combine_chunks())[1:3]
+            return known[i]
+
+        low, high = (group.column(c)[0].as_py() for c in ("low", "high"))
+        one, same = block == low, low == high
+        others = np.flatnonzero(one if same else ~one)
+        # Place by place, so that the inner loop runs over neighbours in memory.
+        places = np.ascontiguousarray(signs[others].T)
+        links = []
+        for i in np.flatnonzero(one):
+            agree = (places == signs[i][:, None]).sum(axis=0, dtype=np.uint8)
+            near = others[(agree >= least) & (classes[others] != classes[i]) & ((ids[others] > ids[i]) | (not same))]
+            near = near[(bands[near] == bands[i]).argmax(axis=1) == band]
+            links += [(ids[i], ids[j]) for j in near if probability_jaccard(*shingled(i), *shingled(j)) >= min_similarity - 1e-9]
+        ends = np.array(links, dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+
+    return compare
+
+
+def _links_between_classes(texts: DataFrame, single: DataFrame, rows: DataFrame, min_similarity: float, folder: str) -> DataFrame:
+    """Links (a, b) between different classes of a bucket; ``rows`` has doc_id, bucket and class, ``single`` signature and bands."""
+    split = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    rows = rows.join(split.select("bucket", "n"), "bucket")
+
+    small = rows.where(F.col("n") <= FEW).groupBy("bucket").agg(F.collect_list(F.struct("doc_id", "class")).alias("members"))
+    member = F.col("member")
+    others = F.filter("members", lambda m: (m["class"] != member["class"]) & (m["doc_id"] > member["doc_id"]))
+    listed = small.select(F.explode("members").alias("member"), "members").select(member["doc_id"].alias("a"), F.explode(others["doc_id"]).alias("b"))
+    links = _links(texts, single.select("doc_id", "signature"), listed, min_similarity, folder)
+
+    blocks = F.ceil(F.col("n") / BLOCK)
+    large = rows.where(F.col("n") > FEW).withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
+    large = large.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    large = large.select("doc_id", "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "class")
+    large = large.join(single.select("doc_id", "signature", "bands"), "doc_id").join(texts, "doc_id")
+    large.groupBy("bucket", "low", "high").applyInArrow(_alike(min_similarity), "a long, b long").write.parquet(f"{folder}/large")
+    return links.unionByName(texts.sparkSession.read.parquet(f"{folder}/large"))
+
+
 def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """(doc_id, class_id, class_size) for every document of ``docs`` (doc_id, text; more columns are ignored).
 
@@ -180,7 +234,7 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
     folder = run_folder(spark, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
 
-    texts.mapInArrow(_prints, "doc_id long, h1 long, h2 long, bands array<long>, signature binary, places array<int>").write.parquet(f"{folder}/prints")
+    texts.mapInArrow(_prints, "doc_id long, h1 long, h2 long, bands array<long>, signature binary").write.parquet(f"{folder}/prints")
     prints = spark.read.parquet(f"{folder}/prints")
     copies = prints.groupBy("h1", "h2").agg(F.min("doc_id").alias("rep"))
     prints.select("doc_id", "h1", "h2").join(copies, ["h1", "h2"]).select("doc_id", "rep").write.parquet(f"{folder}/copies")
@@ -190,7 +244,7 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
     marks = single.select("doc_id", "signature")
 
     rows = single.select("doc_id", F.explode("bands").alias("bucket"))
-    sizes = rows.groupBy("bucket").agg(F.count("*").alias("n"), _drawn("doc_id", 0).alias("drawn")).where("n > 1")
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min_by("doc_id", F.xxhash64("doc_id", "bucket")).alias("drawn")).where("n > 1")
     rows.join(sizes, "bucket").write.parquet(f"{folder}/buckets")
     rows = spark.read.parquet(f"{folder}/buckets")
     weight = rows.groupBy("doc_id").agg(F.sum("n").alias("weight"))
@@ -200,21 +254,7 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
 
     found = connected_components(links).toDF("doc_id", "class")
     rows = rows.select("doc_id", "bucket").join(found, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id"))
-    leaders = F.array(*[_drawn(F.struct("doc_id", "class"), k) for k in range(1, MORE_LEADERS + 1)])
-    split = rows.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), leaders.alias("leaders")).where("low < high")
-    others = F.array_distinct(F.filter("leaders", lambda leader: leader["class"] != F.col("class")))
-    pairs = rows.join(split, "bucket").select(F.col("doc_id").alias("a"), F.explode(others["doc_id"]).alias("b"))
-    crowded = rows.join(split.select("bucket"), "bucket").select("doc_id", "class").distinct()
-    values = single.select("doc_id", "places").join(crowded, "doc_id").select("doc_id", "class", F.posexplode("places").alias("place", "value"))
-    members = F.collect_list(F.struct("doc_id", "class"))
-    # Only the counts are collected before, so no large group is gathered.
-    few = values.groupBy("place", "value").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).where((F.col("n") <= FEW) & (F.col("low") < F.col("high")))
-    small = values.join(few.select("place", "value"), ["place", "value"]).groupBy("place", "value").agg(members.alias("leaders"))
-    alike = small.select(F.explode("leaders").alias("member"), "leaders").select(
-        F.col("member.doc_id").alias("a"), F.explode(F.filter("leaders", lambda m: (m["class"] != F.col("member.class")) & (m["doc_id"] > F.col("member.doc_id")))["doc_id"]).alias("b")
-    )
-    pairs = pairs.unionByName(alike)
-    links = links.unionByName(_links(texts, marks, pairs, min_similarity, f"{folder}/second"))
+    links = links.unionByName(_links_between_classes(texts, single, rows, min_similarity, f"{folder}/second"))
 
     classes = connected_components(links).withColumnRenamed("vertex", "rep")
     members = texts.select("doc_id").join(copies, "doc_id", "left").withColumn("rep", F.coalesce("rep", "doc_id"))
