@@ -138,7 +138,10 @@ def train(texts: list[str], langs: list[str], dims: int = 16, epochs: int = 4, r
     check = [(t, names.index(lang)) for t, lang, h in zip(texts, langs, held) if h and any(map(str.isalpha, t))]
     if not check:
         return model
-    (logits, usual), truth = _logits(model, pa.array([t for t, _ in check])), np.array([k for _, k in check])
+    held_texts = pa.RecordBatch.from_arrays([pa.array([t for t, _ in check])], names=["text"])
+    parts = [_logits(model, part.column("text")) for part in in_chunks(iter([held_texts]), "text", 1 << 17)]
+    logits, usual = (np.concatenate(x) for x in zip(*parts))
+    truth = np.array([k for _, k in check])
     usable = np.isfinite(logits).all(axis=1)
     if not usable.any():
         return model
