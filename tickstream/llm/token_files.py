@@ -143,16 +143,16 @@ def _tokenized(tokenizer: str, end_id: int):
     """Ids of each document, packed as ``_kind`` says; a last row of each task has how often it used each id instead."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
+        encode = encoder(tokenizer)
         total = np.zeros(max(encode.size, end_id + 1), dtype=np.int64)
+        kind = _kind(len(total))
         row = lambda *columns: pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()))], names=["doc_id", "ids", "counts"])
         for batch in in_chunks(batches, "text"):
-            ids = [x + end for x in encode.encode(batch.column("text").to_pylist())]
-            every = np.frombuffer(b"".join(ids), dtype="<u4")
-            total += np.bincount(every, minlength=len(total))
-            kind = _kind(len(total))
-            packed, ends = every.astype(kind).tobytes(), np.cumsum([len(x) for x in ids]) // 4 * kind.itemsize
-            yield row(batch.column("doc_id"), [packed[start:end] for start, end in zip([0, *ends], ends)], [None] * len(ids))
+            ids, ends = encode.encode(batch.column("text"))
+            ids, ends = np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
+            total += np.bincount(ids, minlength=len(total))
+            packed, ends = ids.astype(kind).tobytes(), ends * kind.itemsize
+            yield row(batch.column("doc_id"), [packed[start:end] for start, end in zip([0, *ends], ends)], [None] * len(ends))
         yield row([None], [None], [total.tobytes()])
 
     return tokenize
