@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.llm.token_ids import default_tokenizer, encoder
-from tickstream.llm.words import in_chunks
+from tickstream.llm.words import give_back_memory, in_chunks
 from tickstream.session import run_folder
 
 END_ID = 1
@@ -154,6 +154,9 @@ def _tokenized(tokenizer: str, end_id: int):
             packed, ends = ids.astype(kind).tobytes(), ends * kind.itemsize
             yield row(batch.column("doc_id"), [packed[start:end] for start, end in zip([0, *ends], ends)], [None] * len(ends))
         yield row([None], [None], [total.tobytes()])
+        # The worker outlives the task; the next one learns its words again in next to no time.
+        encode.forget()
+        give_back_memory()
 
     return tokenize
 

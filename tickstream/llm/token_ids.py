@@ -36,10 +36,8 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.size = self.tokenizer.get_vocab_size()
-        # Words seen lately, and those seen before them; when the first are too many, the others go.
         self.remember = remember // 2
-        self.memory: dict[str, bytes] = {"": b""}
-        self.earlier: dict[str, bytes] = {}
+        self.forget()
         self.merge = self.tokenizer.model.tokenize
         # The merge step takes letters for bytes; these characters hold every byte above 127 that UTF-8 has.
         every = "".join(map(chr, [*range(0x80, 0x800), *range(0x800, 0xD800, 0x800), *range(0xE000, 0x110000, 0x1000)]))
@@ -50,6 +48,12 @@ class Encoder:
         apart = [ids + mark for ids in self._letters([word.lower() for word in words]) for mark in marks]
         self.plain = self.by_word and apart == self._whole([word + mark for word in words for mark in string.punctuation])
 
+    def forget(self) -> None:
+        """Forget all words."""
+        # Words seen lately, and those seen before them; when the first are too many, the others go.
+        self.memory: dict[str, bytes] = {"": b""}
+        self.earlier: dict[str, bytes] = {}
+
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 

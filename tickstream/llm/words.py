@@ -95,8 +95,22 @@ def shingles(words: Words, size: int) -> Words:
     return Words(mix(out), ends)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    Spark keeps a Python worker for later tasks; what it does not return is missing
+    to the executor beside it.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def in_chunks(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that the texts of each piece have about ``size`` bytes, or are a single longer text."""
+    """Cut record batches so that the texts of each piece have about ``size`` bytes, or are a single longer text.
+
+    After the last piece, memory that is no longer used goes back to the system.
+    """
+    batch = None
     for batch in batches:
         _, ends = text_bytes(batch.column(column))
         start, done = 0, 0
@@ -104,3 +118,5 @@ def in_chunks(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 << 2
             stop = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
             yield batch.slice(start, stop - start)
             start, done = stop, int(ends[stop - 1])
+    del batch
+    give_back_memory()
